@@ -117,3 +117,11 @@ def pct_change(new, old, digits: int = 2) -> Column:
 def safe_ratio_pct(num, den, digits: int = 2) -> Column:
     """rnd(num / den * 100) with a null for a zero or missing denominator."""
     return rnd(F.try_divide(col_(num).cast("double"), col_(den)) * F.lit(100.0), digits)
+
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def epoch_micros(c) -> Column:
+    """Microseconds since 1970-01-01 of a naive timestamp, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), col_(c))
