@@ -253,3 +253,23 @@ CATEGORY_YOY_GROWTH_SQL = with_clean((_YEARS_CTE + """
 SELECT category, cp / 100.0 AS revenue_previous, cl / 100.0 AS revenue_last,
        CASE WHEN cp IS NOT NULL AND cl IS NOT NULL AND cp <> 0 THEN round_even((cl / 100.0 - cp / 100.0) / (cp / 100.0) * 100 * 100, 0) / 100 END AS growth_pct
 FROM cy""").replace("\n, yr", ", yr", 1))
+PERIOD_COMPARISON_SQL = with_clean("""
+, d AS (SELECT *, epoch_us(order_date)::DOUBLE AS t FROM clean_orders WHERE order_date IS NOT NULL)
+, sp AS (SELECT quantile_cont(t, 0.5) AS split FROM d)
+, w AS (
+  SELECT sum(round_even(total_amount * 100, 0)) FILTER (WHERE t < split AND order_status = 'Completed')::BIGINT / 100.0 AS revenue_b,
+         sum(round_even(total_amount * 100, 0)) FILTER (WHERE t >= split AND order_status = 'Completed')::BIGINT / 100.0 AS revenue_a,
+         count(DISTINCT order_id) FILTER (WHERE t < split)::DOUBLE AS orders_b, count(DISTINCT order_id) FILTER (WHERE t >= split)::DOUBLE AS orders_a,
+         count(DISTINCT customer_id) FILTER (WHERE t < split)::DOUBLE AS customers_b, count(DISTINCT customer_id) FILTER (WHERE t >= split)::DOUBLE AS customers_a,
+         sum(round_even(total_amount * 100, 0)) FILTER (WHERE t < split AND order_status = 'Completed')::BIGINT
+           / count(total_amount) FILTER (WHERE t < split AND order_status = 'Completed') / 100.0 AS aov_b,
+         sum(round_even(total_amount * 100, 0)) FILTER (WHERE t >= split AND order_status = 'Completed')::BIGINT
+           / count(total_amount) FILTER (WHERE t >= split AND order_status = 'Completed') / 100.0 AS aov_a,
+         avg(CASE WHEN is_returned THEN 1.0 ELSE 0.0 END) FILTER (WHERE t < split) * 100 AS ret_b,
+         avg(CASE WHEN is_returned THEN 1.0 ELSE 0.0 END) FILTER (WHERE t >= split) * 100 AS ret_a
+  FROM d, sp)
+, m AS (SELECT 'revenue' AS metric, revenue_b AS before, revenue_a AS after FROM w
+  UNION ALL SELECT 'orders', orders_b, orders_a FROM w UNION ALL SELECT 'customers', customers_b, customers_a FROM w
+  UNION ALL SELECT 'avg_order_value', aov_b, aov_a FROM w UNION ALL SELECT 'return_rate', ret_b, ret_a FROM w)
+SELECT metric, before, after, CASE WHEN before IS NULL OR before = 0 THEN 0.0
+  ELSE round_even((after - before) / before * 100 * 10, 0) / 10 END AS change_pct FROM m""".replace("\n, d AS", ", d AS", 1))

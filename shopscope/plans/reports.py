@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopscope.operators import approx as A
 from shopscope.operators import breakdowns as B
 from shopscope.operators import cleaning as C
 from shopscope.operators import cohorts as H
 from shopscope.operators import customers as U
+from shopscope.operators import insights as I
 from shopscope.operators import kpis as K
+from shopscope.operators import profiling as P
+from shopscope.operators import segments as G
+from shopscope.operators import views as V
 from shopscope.sources import orders as S
 
 
@@ -217,3 +222,168 @@ def high_value_threshold(spark, data_dir):
 
 def customer_features(spark, data_dir):
     return U.customer_features(_clean(spark, data_dir))
+
+
+
+def _features(spark, data_dir):
+    return U.customer_features(_clean(spark, data_dir))
+
+
+def _segments(spark, data_dir):
+    return G.rfm_segments(U.rfm_scores(_completed(spark, data_dir)))
+
+
+# Segments and machine learning
+def rfm_segments(spark, data_dir):
+    return _segments(spark, data_dir)
+
+
+def segment_top_category(spark, data_dir):
+    return G.segment_top_category(_completed(spark, data_dir), _segments(spark, data_dir))
+
+
+def rfm_segment_profiles(spark, data_dir):
+    clean = _clean(spark, data_dir)
+    completed = C.completed_orders(clean)
+    segs = G.rfm_segments(U.rfm_scores(completed))
+    top = G.segment_top_category(completed, segs)
+    return G.segment_profiles(U.customer_features(clean), segs, top, S.read_playbook(spark, data_dir))
+
+
+def rfm_segment_shares(spark, data_dir):
+    return G.segment_shares(_segments(spark, data_dir))
+
+
+def standardize_features(spark, data_dir):
+    return G.standardize_features(_features(spark, data_dir))
+
+
+def kmeans_elbow(spark, data_dir):
+    return G.kmeans_elbow(G.standardize_features(_features(spark, data_dir)))
+
+
+def pca_projection(spark, data_dir):
+    return G.pca_projection(G.standardize_features(_features(spark, data_dir)))
+
+
+def segment_customers(spark, data_dir):
+    clean = _clean(spark, data_dir)
+    segmented, _ = G.segment_customers(U.customer_features(clean), U.rfm_scores(C.completed_orders(clean)))
+    return segmented
+
+
+def cluster_segment_profiles(spark, data_dir):
+    clean = _clean(spark, data_dir)
+    completed = C.completed_orders(clean)
+    features = U.customer_features(clean)
+    segmented, _ = G.segment_customers(features, U.rfm_scores(completed))
+    segmented = segmented.persist()
+    labels = segmented.select("customer_id", "cluster_label")
+    top = G.segment_top_category(completed, labels, "cluster_label")
+    return G.segment_profiles(segmented, labels, top, S.read_playbook(spark, data_dir), "cluster_label")
+
+
+def export_segments(spark, data_dir):
+    return G.export_segments(segment_customers(spark, data_dir))
+
+
+def top_customers(spark, data_dir):
+    return G.top_customers(_features(spark, data_dir), _segments(spark, data_dir))
+
+
+def customer_value_points(spark, data_dir):
+    return G.customer_value_points(_features(spark, data_dir))
+
+
+def customer_gender_counts(spark, data_dir):
+    return G.customer_gender_counts(_features(spark, data_dir))
+
+
+def customer_summary(spark, data_dir):
+    clean = _clean(spark, data_dir)
+    return K.customer_summary(U.customer_features(clean), clean)
+
+
+def insight_report(spark, data_dir):
+    clean = _clean(spark, data_dir)
+    return I.insight_report(clean, U.customer_features(clean))
+
+
+# Profiling
+def null_profile(spark, data_dir):
+    raw = _raw(spark, data_dir)
+    return P.null_profile({"order_export": raw, "clean_orders": C.clean_orders(raw)})
+
+
+def numeric_summary(spark, data_dir):
+    return P.numeric_summary(_clean(spark, data_dir))
+
+
+def dataset_overview(spark, data_dir):
+    return P.dataset_overview(_clean(spark, data_dir))
+
+
+def filter_domains(spark, data_dir):
+    return P.filter_domains(_clean(spark, data_dir))
+
+
+def order_value_counts(spark, data_dir):
+    return P.order_value_counts(_clean(spark, data_dir))
+
+
+def rating_counts(spark, data_dir):
+    return P.rating_counts(_clean(spark, data_dir))
+
+
+def order_histograms(spark, data_dir):
+    return P.order_histograms(_clean(spark, data_dir))
+
+
+def customer_histograms(spark, data_dir):
+    return P.customer_histograms(_features(spark, data_dir))
+
+
+def rfm_value_histograms(spark, data_dir):
+    return P.rfm_value_histograms(U.rfm_scores(_completed(spark, data_dir)))
+
+
+def rating_box_stats(spark, data_dir):
+    return P.rating_box_stats(_completed(spark, data_dir))
+
+
+def sample_orders(spark, data_dir):
+    return P.sample_orders(_completed(spark, data_dir))
+
+
+def discount_trend(spark, data_dir):
+    return P.discount_trend(_completed(spark, data_dir))
+
+
+# Saved views
+def view_orders(spark, data_dir):
+    return V.view_orders(S.read_saved_views(spark, data_dir), _clean(spark, data_dir))
+
+
+def view_kpis(spark, data_dir):
+    return V.view_kpis(S.read_saved_views(spark, data_dir), _clean(spark, data_dir))
+
+
+def view_cohort_retention(spark, data_dir):
+    return V.view_cohort_retention(S.read_saved_views(spark, data_dir), _clean(spark, data_dir))
+
+
+def view_monthly_churn(spark, data_dir):
+    return V.view_monthly_churn(S.read_saved_views(spark, data_dir), _clean(spark, data_dir))
+
+
+# Approximate
+def approx_monthly_active_customers(spark, data_dir):
+    return A.approx_monthly_active_customers(_completed(spark, data_dir))
+
+
+def approx_clv_threshold(spark, data_dir):
+    return A.approx_clv_threshold(U.customer_clv(_completed(spark, data_dir)))
+
+
+def approx_money_quartiles(spark, data_dir):
+    return A.approx_money_quartiles(_clean(spark, data_dir))
