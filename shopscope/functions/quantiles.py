@@ -17,6 +17,7 @@ The result is the exact number of rows that sort before each row of its group.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +65,8 @@ def exact_percentiles(df: DataFrame, value_col: str, quantiles: list[float],
     group_cols = list(group_cols or [])
     vals = (df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
             .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-            .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")))
+            .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     pc = prefix_counts(vals, group_cols, ["_v"], "_c")
     counts = vals.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])

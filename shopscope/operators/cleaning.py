@@ -7,7 +7,7 @@ deduplication and null-key removal but before the range filter, then derive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscope.functions.expressions import (
@@ -61,14 +61,13 @@ def typed_orders(raw: DataFrame) -> DataFrame:
 def first_line_per_order(df: DataFrame) -> DataFrame:
     """The lowest-``line_no`` row of each non-null ``order_id``, all columns kept.
 
-    A hash aggregate with a partial (map-side) step, so repeated ids never meet
-    in one task before being reduced.
+    Rows are hash-partitioned by ``order_id`` once; the row-number window then
+    reuses that partitioning, so no second shuffle is needed. Lines without an
+    order id are dropped before the shuffle and never crowd one task.
     """
-    others = [c for c in df.columns if c != "order_id"]
-    first = (df.where(F.col("order_id").isNotNull())
-             .groupBy("order_id")
-             .agg(F.min_by(F.struct(*others), F.col(SEQ)).alias("_first")))
-    return first.select("order_id", "_first.*").select(*df.columns)
+    keyed = df.where(F.col("order_id").isNotNull()).repartition("order_id")
+    first = Window.partitionBy("order_id").orderBy(F.col(SEQ))
+    return keyed.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def dedup_orders(typed: DataFrame) -> DataFrame:
@@ -81,6 +80,16 @@ def dedup_orders(typed: DataFrame) -> DataFrame:
     return first_line_per_order(typed).where(F.col("customer_id").isNotNull())
 
 
+def dedup_raw(raw: DataFrame) -> DataFrame:
+    """``dedup_orders(typed_orders(raw))``, typing only the surviving first lines.
+
+    Typing is per line and the first line of an order depends on ``line_no``
+    alone, so picking first lines on the raw text gives the same rows, and the
+    casts run after the shuffle, spread over all its partitions.
+    """
+    return typed_orders(first_line_per_order(raw)).where(F.col("customer_id").isNotNull())
+
+
 def impute_orders(dedup: DataFrame) -> DataFrame:
     """Fill missing rating, review, discount and shipping values.
 
@@ -139,8 +148,7 @@ def add_derived_columns(df: DataFrame) -> DataFrame:
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """Raw export to the 39-column clean order table, one row per order id."""
-    return (typed_orders(raw).transform(dedup_orders).transform(impute_orders)
-            .transform(filter_outliers).transform(add_derived_columns))
+    return dedup_raw(raw).transform(impute_orders).transform(filter_outliers).transform(add_derived_columns)
 
 
 def completed_orders(clean: DataFrame) -> DataFrame:
@@ -161,8 +169,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
                       .agg(F.count(F.lit(1)).alias("after_full"),
                            F.countDistinct("order_id").alias("_ids"),
                            F.max(F.col("order_id").isNull().cast("int")).alias("_null_id")))
-    dedup = dedup_orders(typed)
-    imputed = impute_orders(dedup)
+    imputed = impute_orders(dedup_raw(raw))
     after = imputed.agg(F.count(F.lit(1)).alias("after_dedup"),
                         F.count(F.when(F.coalesce(in_range(), F.lit(False)), F.lit(1))).alias("rows_after"))
     joined = rows_before.crossJoin(distinct_lines).crossJoin(after)

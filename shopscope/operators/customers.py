@@ -9,6 +9,7 @@ with a third of all orders never sends its rows to one task unreduced.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +36,15 @@ FEATURE_COLUMNS = (RFM_COLUMNS + METRIC_COLUMNS[1:] + ["clv", "is_high_value", "
                                                        "avg_days_between_orders"] + DEMOGRAPHICS)
 
 
-def customer_rollup(clean: DataFrame) -> DataFrame:
-    """One row per customer with every aggregate the features need, in a single shuffle."""
+def customer_rollup(clean: DataFrame, persist: bool = True) -> DataFrame:
+    """One row per customer with every aggregate the features need, in a single shuffle.
+
+    The result feeds several branches (metrics, value, scores and the range
+    sampling of exact quantiles), so it is persisted (memory, then disk) by
+    default; a lost block is recomputed from its lineage.
+    """
     done_dated = _done() & F.col("order_date").isNotNull()
-    return clean.groupBy("customer_id").agg(
+    rollup = clean.groupBy("customer_id").agg(
         F.count_if(_done()).alias("n_done"),
         F.sum(F.when(_done(), cents("total_amount"))).alias("cents_done"),
         F.count(F.when(_done(), F.col("total_amount"))).alias("n_done_amount"),
@@ -56,6 +62,7 @@ def customer_rollup(clean: DataFrame) -> DataFrame:
         F.count_if(done_dated).alias("n_done_dated"),
         F.sum(F.when(done_dated, cents("total_amount"))).alias("cents_done_dated"),
     )
+    return rollup.persist(StorageLevel.MEMORY_AND_DISK) if persist else rollup
 
 
 def customer_metrics(clean: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
@@ -175,6 +182,8 @@ def quantile_scores(values: DataFrame, measures: list[str], key: str = "customer
 def rfm_scores(completed: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """RFM values, 1-5 scores (recency descending), their sum and the three-digit code."""
     vals = rfm_values(completed, rollup)
+    if rollup is None:
+        vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
     scores = quantile_scores(vals, ["recency", "frequency", "monetary"])
     out = vals.join(scores, "customer_id", "inner").select(
         "customer_id", "recency", "frequency", "monetary",

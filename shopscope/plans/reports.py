@@ -45,7 +45,7 @@ def typed_orders(spark, data_dir):
 
 
 def dedup_orders(spark, data_dir):
-    return C.dedup_orders(C.typed_orders(_raw(spark, data_dir)))
+    return C.dedup_raw(_raw(spark, data_dir))
 
 
 def impute_orders(spark, data_dir):

@@ -92,3 +92,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a headered CSV folder, one file per partition."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+
+
+# DuckDB statement of the schema report over the raw ``order_export`` view.
+RAW_SCHEMA_CHECK_SQL = (
+    "SELECT c AS column_name, c IN (SELECT column_name FROM information_schema.columns "
+    "WHERE table_name = 'order_export') AS present FROM (VALUES "
+    + ", ".join(f"('{c}')" for c in REQUIRED_COLUMNS) + ") t(c)")
