@@ -17,35 +17,48 @@ The result is the exact number of rows that sort before each row of its group.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopscope.session import checkpoint_root
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def prefix_counts(df: DataFrame, group_cols: list[str], order_cols: list[str], weight_col: str) -> DataFrame:
+def prefix_counts(df: DataFrame, group_cols: list[str], order_cols: list[str], weight_col: str,
+                  totals: bool = False):
     """Add ``_before``: total ``weight_col`` of rows of the same group that sort strictly before.
 
-    Rows must be unique on ``group_cols + order_cols``.
+    Rows must be unique on ``group_cols + order_cols``. The range-partitioned
+    rows with their partition id and running sum are checkpointed to the
+    shared checkpoint folder, so the running sums and the per-partition totals
+    are read from one fixed assignment of rows to partitions, also when a task
+    is retried. With ``totals=True`` also return per-group totals (``n``).
     """
+    spark = df.sparkSession
+    checkpoint_root(spark)
     keys = list(group_cols) + list(order_cols)
-    ranged = (df.repartitionByRange(_partitions(df), *keys)
-              .withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_run", F.sum(weight_col).over(local))
-    totals = ranged.groupBy("_pid", *group_cols).agg(F.sum(weight_col).alias("_ptot"))
+    ranked = (df.repartitionByRange(_partitions(df), *keys)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_run", F.sum(weight_col).over(local))
+              .checkpoint(eager=True))
+    part_totals = ranked.groupBy("_pid", *group_cols).agg(F.sum(weight_col).alias("_ptot"))
     earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1) if group_cols else Window.orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     # One row per (range partition, group): tiny, so the window and broadcast are bounded.
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_ptot").over(earlier), F.lit(0))).drop("_ptot")
-    out = ranged.join(F.broadcast(offsets), ["_pid", *group_cols], "inner")
-    return out.withColumn("_before", F.col("_off") + F.col("_run") - F.col(weight_col)).drop(
+    offsets = part_totals.withColumn("_off", F.coalesce(F.sum("_ptot").over(earlier), F.lit(0)))
+    out = ranked.join(F.broadcast(offsets.drop("_ptot")), ["_pid", *group_cols], "inner")
+    out = out.withColumn("_before", F.col("_off") + F.col("_run") - F.col(weight_col)).drop(
         "_pid", "_run", "_off")
+    if totals:
+        n = part_totals.groupBy(*group_cols).agg(F.sum("_ptot").alias("n"))
+        return out, n
+    return out
 
 
 def ordinal_rank(df: DataFrame, group_cols: list[str], order_cols: list[str], name: str = "rank") -> DataFrame:
@@ -65,10 +78,8 @@ def exact_percentiles(df: DataFrame, value_col: str, quantiles: list[float],
     group_cols = list(group_cols or [])
     vals = (df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
             .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-            .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    pc = prefix_counts(vals, group_cols, ["_v"], "_c")
-    counts = vals.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
+            .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    pc, counts = prefix_counts(vals, group_cols, ["_v"], "_c", totals=True)
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     targets = (counts.select(*group_cols, "n", F.explode(qs).alias("q"))
                .withColumn("_pos", F.col("q") * (F.col("n") - 1))

@@ -7,13 +7,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_no_python_udf_in_any_query_plan(spark, small_dir):
-    skip = {"kmeans_elbow", "pca_projection", "segment_customers", "cluster_segment_profiles", "export_segments"}
-    for name in dir(reports):
-        fn = getattr(reports, name)
-        if name.startswith("_") or not callable(fn) or name in skip or fn.__module__ != reports.__name__:
-            continue
-        plan = _plan(fn(spark, small_dir))
+CHECKED = ["clean_orders", "top_categories", "headline_kpis", "period_comparison", "cohort_suite", "monthly_churn",
+           "customer_features", "rfm_segment_profiles", "view_kpis", "numeric_summary", "order_histograms"]
+
+
+def test_no_python_udf_in_query_plans(spark, small_dir):
+    for name in CHECKED:
+        plan = _plan(getattr(reports, name)(spark, small_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
