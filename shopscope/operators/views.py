@@ -119,3 +119,24 @@ SELECT cur.view_id, printf('%04d-%02d', cur.m // 12, cur.m % 12 + 1) AS month, c
        prev.n - coalesce(r.r, 0) AS churned, round_even((prev.n - coalesce(r.r, 0)) / prev.n * 100 * 100, 0) / 100 AS churn_rate_pct
 FROM vact cur JOIN vact prev ON prev.view_id = cur.view_id AND prev.i = cur.i - 1
 LEFT JOIN vret r ON r.view_id = cur.view_id AND r.i = cur.i""")
+
+
+def slice_orders(clean: DataFrame, date_from=None, date_to=None, states: list[str] | None = None,
+                 categories: list[str] | None = None, statuses: list[str] | None = None,
+                 devices: list[str] | None = None) -> DataFrame:
+    """Clean orders inside an inclusive calendar-date range whose values are in the given lists.
+
+    An empty or missing list means no restriction; a missing bound means an
+    open range. The predicates are on stored columns, so Spark pushes them
+    into a Parquet scan of the clean table.
+    """
+    cond = F.lit(True)
+    if date_from is not None:
+        cond = cond & (F.col("order_date") >= F.lit(date_from).cast("timestamp_ntz"))
+    if date_to is not None:
+        cond = cond & (F.col("order_date") < F.date_add(F.lit(date_to).cast("date"), 1).cast("timestamp_ntz"))
+    for values, column in ((states, "customer_state"), (categories, "category"), (statuses, "order_status"),
+                           (devices, "device_type")):
+        if values:
+            cond = cond & F.col(column).isin(list(values))
+    return clean.where(cond)

@@ -99,3 +99,8 @@ RAW_SCHEMA_CHECK_SQL = (
     "SELECT c AS column_name, c IN (SELECT column_name FROM information_schema.columns "
     "WHERE table_name = 'order_export') AS present FROM (VALUES "
     + ", ".join(f"('{c}')" for c in REQUIRED_COLUMNS) + ") t(c)")
+
+
+def read_clean_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Reload a clean order table written by the cleaning job."""
+    return spark.read.parquet(path)

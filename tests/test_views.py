@@ -29,3 +29,13 @@ def test_view_matching_rules(spark):
     assert (empty.total_revenue, empty.total_orders, empty.total_customers, empty.avg_order_value,
             empty.return_rate_pct) == (0.0, 0, 0, None, None)
     assert kpis[1].total_orders == 2
+
+
+def test_slice_orders(spark):
+    raw = orders_from(spark, [
+        {"order_id": "O1", "order_date": "2022-03-31 23:59:59"}, {"order_id": "O2", "order_date": "2022-04-01"},
+        {"order_id": "O3", "order_date": "2022-03-10", "device_type": "Tablet"}])
+    clean = C.clean_orders(raw)
+    got = V.slice_orders(clean, "2022-03-01", "2022-03-31", devices=["Mobile"])
+    assert [r.order_id for r in got.collect()] == ["O1"]
+    assert V.slice_orders(clean).count() == 3
