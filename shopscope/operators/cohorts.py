@@ -37,15 +37,25 @@ def cohort_assign(completed: DataFrame, by: list[str] | None = None) -> DataFram
                          "total_amount")
 
 
-def cohort_cells(assigned: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Long cohort table: per (cohort_month, cohort_index <= 12) distinct customers and order revenue."""
+def cohort_cells(completed: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Long cohort table: per (cohort_month, cohort_index <= 12) distinct customers and order revenue.
+
+    Orders are first reduced to one row per (customer, month) with exact cent
+    sums and order counts, so the join to each customer's first month moves
+    at most one row per customer and calendar month.
+    """
     by = list(by or [])
-    inside = assigned.where(F.col("cohort_index") <= HORIZON)
-    per_customer = inside.groupBy(*by, "cohort_month", "cohort_index", "customer_id").agg(
-        F.sum(cents("total_amount")).alias("_c"), F.count("total_amount").alias("_n"))
-    return per_customer.groupBy(*by, "cohort_month", "cohort_index").agg(
+    cm = (_dated(completed).withColumn("_m", month_index("order_date"))
+          .groupBy(*by, "customer_id", "_m").agg(F.sum(cents("total_amount")).alias("_c"),
+                                                  F.count("total_amount").alias("_n")))
+    first = cm.groupBy(*by, "customer_id").agg(F.min("_m").alias("_first"))
+    tagged = cm.join(first, [*by, "customer_id"], "inner").withColumn("_k", F.col("_m") - F.col("_first"))
+    inside = tagged.where(F.col("_k") <= HORIZON)
+    cells = inside.groupBy(*by, "_first", "_k").agg(
         F.count(F.lit(1)).alias("customers"),
         (F.sum("_c") / F.sum("_n") / F.lit(100.0)).alias("_mean_amount"))
+    return cells.select(*by, month_label("_first").alias("cohort_month"), F.col("_k").cast("int").alias("cohort_index"),
+                        "customers", "_mean_amount")
 
 
 def _with_size(cells: DataFrame, by: list[str]) -> DataFrame:
@@ -62,7 +72,7 @@ def _wide(long: DataFrame, by: list[str], value: str, cast: str) -> DataFrame:
 def cohort_counts_long(completed: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Cells of cohorts with at least five customers: customers and retention in percent."""
     by = list(by or [])
-    cells = _with_size(cohort_cells(cohort_assign(completed, by), by), by)
+    cells = _with_size(cohort_cells(completed, by), by)
     big = cells.where(F.col("_size") >= MIN_COHORT)
     return big.select(*by, "cohort_month", "cohort_index", "customers",
                       (rnd(F.col("customers") / F.col("_size"), 4) * F.lit(100.0)).alias("retention_pct"))
@@ -80,13 +90,13 @@ def cohort_retention(completed: DataFrame) -> DataFrame:
 
 def cohort_revenue(completed: DataFrame) -> DataFrame:
     """Mean order amount per cohort cell, every cohort included."""
-    cells = cohort_cells(cohort_assign(completed))
+    cells = cohort_cells(completed)
     return _wide(cells.withColumn("_v", rnd("_mean_amount", 2)), [], "_v", "double")
 
 
 def cohort_suite_cells(completed: DataFrame) -> DataFrame:
     """Long cohort cells with counts and retention (null below five customers) and mean order revenue."""
-    cells = _with_size(cohort_cells(cohort_assign(completed)), [])
+    cells = _with_size(cohort_cells(completed), [])
     big = F.col("_size") >= MIN_COHORT
     return cells.select("cohort_month", "cohort_index",
                         F.when(big, F.col("customers")).alias("customers"),
