@@ -242,12 +242,17 @@ def segment_top_category(spark, data_dir):
     return G.segment_top_category(_completed(spark, data_dir), _segments(spark, data_dir))
 
 
+def _scored(features):
+    """Rule segments from the scores already in the feature table (scored customers only)."""
+    return G.rfm_segments(features.where(F.col("r_score").isNotNull()))
+
+
 def rfm_segment_profiles(spark, data_dir):
     clean = _clean(spark, data_dir)
-    completed = C.completed_orders(clean)
-    segs = G.rfm_segments(U.rfm_scores(completed))
-    top = G.segment_top_category(completed, segs)
-    return G.segment_profiles(U.customer_features(clean), segs, top, S.read_playbook(spark, data_dir))
+    features = U.customer_features(clean)
+    segs = _scored(features)
+    top = G.segment_top_category(C.completed_orders(clean), segs)
+    return G.segment_profiles(features, segs, top, S.read_playbook(spark, data_dir))
 
 
 def rfm_segment_shares(spark, data_dir):
@@ -267,8 +272,8 @@ def pca_projection(spark, data_dir):
 
 
 def segment_customers(spark, data_dir):
-    clean = _clean(spark, data_dir)
-    segmented, _ = G.segment_customers(U.customer_features(clean), U.rfm_scores(C.completed_orders(clean)))
+    features = _features(spark, data_dir)
+    segmented, _ = G.segment_customers(features, features.where(F.col("r_score").isNotNull()))
     return segmented
 
 
@@ -276,7 +281,7 @@ def cluster_segment_profiles(spark, data_dir):
     clean = _clean(spark, data_dir)
     completed = C.completed_orders(clean)
     features = U.customer_features(clean)
-    segmented, _ = G.segment_customers(features, U.rfm_scores(completed))
+    segmented, _ = G.segment_customers(features, features.where(F.col("r_score").isNotNull()))
     segmented = segmented.persist()
     labels = segmented.select("customer_id", "cluster_label")
     top = G.segment_top_category(completed, labels, "cluster_label")
@@ -288,7 +293,8 @@ def export_segments(spark, data_dir):
 
 
 def top_customers(spark, data_dir):
-    return G.top_customers(_features(spark, data_dir), _segments(spark, data_dir))
+    features = _features(spark, data_dir)
+    return G.top_customers(features, _scored(features))
 
 
 def customer_value_points(spark, data_dir):
