@@ -61,10 +61,42 @@ def prefix_counts(df: DataFrame, group_cols: list[str], order_cols: list[str], w
     return out
 
 
-def ordinal_rank(df: DataFrame, group_cols: list[str], order_cols: list[str], name: str = "rank") -> DataFrame:
-    """1-based position of each row in its group, ascending by ``order_cols`` (unique per group)."""
-    ranked = prefix_counts(df.withColumn("_one", F.lit(1)), group_cols, order_cols, "_one")
-    return ranked.withColumn(name, (F.col("_before") + 1).cast("long")).drop("_one", "_before")
+def ordinal_rank(df: DataFrame, group_cols: list[str], order_cols: list[str], name: str = "rank",
+                 totals: bool = False):
+    """1-based position of each row in its group, ascending by ``order_cols`` (unique per group).
+
+    With ``totals=True`` also return the row count ``n`` of each group.
+    """
+    ranked, n = prefix_counts(df.withColumn("_one", F.lit(1)), group_cols, order_cols, "_one", totals=True)
+    ranked = ranked.withColumn(name, (F.col("_before") + 1).cast("long")).drop("_one", "_before")
+    return (ranked, n) if totals else ranked
+
+
+def interpolated_at_ranks(ranked: DataFrame, counts: DataFrame, rank_col: str, value_col: str,
+                          quantiles: list[float], group_cols: list[str]) -> DataFrame:
+    """Linear-interpolation quantiles read off an already ranked table: one row per group.
+
+    The value at position q*(n-1) (0-based) interpolates the rows ranked
+    floor and ceil of it; only those rows pass the filter, so the aggregate
+    sees a handful of rows per group. Columns: ``_e0.._ek`` and ``_n``.
+    """
+    joined = ranked.join(F.broadcast(counts), group_cols, "inner") if group_cols else ranked.crossJoin(
+        F.broadcast(counts))
+    pos0 = F.col(rank_col) - 1
+    wanted = None
+    aggs = []
+    for i, q in enumerate(quantiles):
+        pos = F.lit(float(q)) * (F.col("n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        hit = (pos0 == lo) | (pos0 == hi)
+        wanted = hit if wanted is None else wanted | hit
+        aggs += [F.max(F.when(pos0 == lo, F.col(value_col))).alias(f"_lo{i}"),
+                 F.max(F.when(pos0 == hi, F.col(value_col))).alias(f"_hi{i}"),
+                 F.max(pos - lo).alias(f"_f{i}")]
+    picked = joined.where(wanted).groupBy(*group_cols).agg(F.max("n").alias("_n"), *aggs)
+    return picked.select(*group_cols, "_n", *[
+        (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")).alias(f"_e{i}")
+        for i in range(len(quantiles))])
 
 
 def exact_percentiles(df: DataFrame, value_col: str, quantiles: list[float],

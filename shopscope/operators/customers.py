@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscope.functions.expressions import cents, elapsed_days, mean_money, rnd
-from shopscope.functions.quantiles import exact_percentiles, ordinal_rank, percentile_row
+from shopscope.functions.quantiles import interpolated_at_ranks, ordinal_rank, percentile_row
 from shopscope.operators.cleaning import with_clean
 
 def _done() -> F.Column:
@@ -156,12 +156,8 @@ def quantile_scores(values: DataFrame, measures: list[str], key: str = "customer
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])).alias("s")
     ).select(key, "s.*")
     qs = [i / bins for i in range(bins + 1)]
-    edges = exact_percentiles(long, "v", qs, ["measure"])
-    edge_row = edges.groupBy("measure").agg(
-        F.max("n").alias("_n"),
-        *[F.max(F.when(F.abs(F.col("q") - F.lit(q)) < 1e-12, F.col("value"))).alias(f"_e{i}")
-          for i, q in enumerate(qs)])
-    ranked = ordinal_rank(long, ["measure"], ["v", key], name="_r")
+    ranked, counts = ordinal_rank(long, ["measure"], ["v", key], name="_r", totals=True)
+    edge_row = interpolated_at_ranks(ranked, counts, "_r", "v", qs, ["measure"])
     # One row per measure.
     scored = ranked.join(F.broadcast(edge_row), "measure", "inner")
     distinct = None
