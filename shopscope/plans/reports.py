@@ -7,6 +7,7 @@ query starts from the raw export, so its work grows with the export.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,16 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.clean_orders(_raw(spark, data_dir))
+    """The clean orders of the export, persisted (memory, then disk).
+
+    Most queries read the clean table from several branches (aggregates,
+    medians, the sampling jobs of exact ranks); persisting lets them share one
+    computation, and Spark's cache manager reuses it for every later query on
+    the same export in the session. ``spark.catalog.clearCache()`` releases it.
+    For very large exports, write the table once with
+    :func:`shopscope.plans.jobs.build_clean_orders` and run the operators on it.
+    """
+    return C.clean_orders(_raw(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _completed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,8 +327,7 @@ def insight_report(spark, data_dir):
 
 # Profiling
 def null_profile(spark, data_dir):
-    raw = _raw(spark, data_dir)
-    return P.null_profile({"order_export": raw, "clean_orders": C.clean_orders(raw)})
+    return P.null_profile({"order_export": _raw(spark, data_dir), "clean_orders": _clean(spark, data_dir)})
 
 
 def numeric_summary(spark, data_dir):
