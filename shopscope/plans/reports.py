@@ -7,7 +7,6 @@ query starts from the raw export, so its work grows with the export.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +28,12 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean orders of the export, persisted (memory, then disk).
+    """The clean orders of the export, left lazy so each query reads only the columns it needs.
 
-    Most queries read the clean table from several branches (aggregates,
-    medians, the sampling jobs of exact ranks); persisting lets them share one
-    computation, and Spark's cache manager reuses it for every later query on
-    the same export in the session. ``spark.catalog.clearCache()`` releases it.
-    For very large exports, write the table once with
+    For repeated queries over a very large export, write the table once with
     :func:`shopscope.plans.jobs.build_clean_orders` and run the operators on it.
     """
-    return C.clean_orders(_raw(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return C.clean_orders(_raw(spark, data_dir))
 
 
 def _completed(spark: SparkSession, data_dir: str) -> DataFrame:
