@@ -125,7 +125,25 @@ def _vectors(z: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol="features").transform(z).select("customer_id", "features", *cols)
 
 
-def _best_fit(vectors: DataFrame, k: int, restarts: int, seed: int, max_iter: int, workers: int = 4):
+ROWS_PER_PARTITION = 50000
+FIT_WORKERS = 8
+
+
+def _cached_vectors(z: DataFrame) -> DataFrame:
+    """Assembled z-score vectors, cached, in partitions of about ``ROWS_PER_PARTITION`` rows.
+
+    Every k-means iteration is a Spark job over these vectors, so a small
+    customer table in many partitions would pay task overhead hundreds of
+    times; a large one keeps up to the cluster's default parallelism.
+    """
+    vectors = _vectors(z)
+    rows = vectors.count()
+    parallelism = vectors.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(parallelism, -(-rows // ROWS_PER_PARTITION)))
+    return vectors.repartition(parts).persist()
+
+
+def _best_fit(vectors: DataFrame, k: int, restarts: int, seed: int, max_iter: int, workers: int = FIT_WORKERS):
     def fit(s):
         model = KMeans(k=k, seed=s, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vectors)
         return model.summary.trainingCost, s, model
@@ -139,7 +157,7 @@ def _best_fit(vectors: DataFrame, k: int, restarts: int, seed: int, max_iter: in
 def kmeans_clusters(z: DataFrame, k: int = N_CLUSTERS, restarts: int = RESTARTS, seed: int = SEED,
                     max_iter: int = MAX_ITER) -> tuple[DataFrame, float]:
     """Cluster id per customer from the best of ``restarts`` seeded MLlib k-means fits, and its cost."""
-    vectors = _vectors(z).persist()
+    vectors = _cached_vectors(z)
     cost, _, model = _best_fit(vectors, k, restarts, seed, max_iter)
     assigned = model.transform(vectors).select("customer_id", F.col("cluster").cast("int"))
     return assigned, float(cost)
@@ -153,7 +171,7 @@ def kmeans_elbow(z: DataFrame, k_max: int = 8, restarts: int = RESTARTS, seed: i
     which for z-scores is rows x non-constant features.
     """
     spark = z.sparkSession
-    vectors = _vectors(z).persist()
+    vectors = _cached_vectors(z)
     sq = None
     for c in Z_FEATURES:
         term = F.col(f"z_{c}") * F.col(f"z_{c}")
