@@ -20,3 +20,21 @@ def test_no_python_udf_in_query_plans(spark, small_dir):
 def test_scan_prunes_columns(spark, small_dir):
     plan = _plan(reports.top_brands(spark, small_dir))
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
+
+
+def test_slice_predicates_reach_the_clean_table_scan(spark):
+    import os
+    import tempfile
+
+    from shopscope.operators import cleaning as C
+    from shopscope.operators import views as V
+    from shopscope.sources import orders as S
+    from tests.fixtures import four_rows
+
+    path = os.path.join(tempfile.mkdtemp(prefix="plan-test-"), "clean")
+    S.write_parquet(C.clean_orders(four_rows(spark)), path)
+    sliced = V.slice_orders(S.read_clean_orders(spark, path), "2022-03-01", "2022-03-31", devices=["Mobile"])
+    plan = _plan(sliced.select("order_id"))
+    pushed = plan[plan.index("PushedFilters"):].split("]")[0]
+    assert "order_date" in pushed and "device_type" in pushed
+    assert sliced.count() == 1
