@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shopscope.llm import exact_dedup, mixing, personal_data, pieces, secrets, simhash, toxicity, vector_search, warc
+from shopscope.llm import exact_dedup, lm_scores, mixing, personal_data, pieces, secrets, simhash, toxicity, vector_search, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,3 +111,8 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     found = warc.read_archive(spark, folder)
     return found.select(warc.page_of("record_id").alias("page_id"), F.coalesce(F.length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
                         F.coalesce(warc.base32_sha1(F.col("payload")), "payload_digest").alias("payload_digest"), "record_type", warc.page_of("refers_to").alias("refers_to"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document's words are, given the word pairs of all other documents."""
+    return lm_scores.score_documents(table(spark, data_dir, "documents"))
