@@ -18,7 +18,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Observation, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from shopscope.llm.shared import pinned
 
 #: Words that have a number of their own; all others share number 0. Pairs of numbers fit in 32 bits.
 VOCABULARY = 65_535
@@ -52,6 +54,17 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list:
+    """At most ``most`` of the most frequent words, with all words of a frequency or none."""
+    least = held = 0
+    for n, words in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        held += words
+        if held > most:
+            least = n + 1
+            break
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").collect()
+
+
 def _blocks(docs: Iterator[pa.RecordBatch], known: Known, size: int) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Ids and word numbers of some documents at a time, with about ``size`` words together."""
     ids, texts, held = [], [], 0
@@ -73,13 +86,13 @@ def score_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     A word w after v scores c(v w) / c(v) if other documents hold the pair c(v w) > 0 times, and else
     ``backoff`` * c(w) / N; a first word scores c(w) / N. c(v), c(w) and N count the whole table. Words
-    outside the ``vocabulary`` most frequent ones (ties by code point) count as one word. Null and empty
+    outside the ``vocabulary`` most frequent ones count as one word; of equally frequent words all or none
+    are inside. Null and empty
     texts have no words and a null score. Repeated rows each get a row and count as other documents.
     """
-    seen = Observation()
-    counts = count_words(docs, text).observe(seen, F.sum("n").alias("total"))
-    top = counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()
-    total = seen.get["total"] or 0
+    counts = pinned(count_words(docs, text))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    top = frequent_words(counts, vocabulary)
     known = Known({r["word"]: i + 1 for i, r in enumerate(top)})
     often = np.array([total - sum(r["n"] for r in top), *(r["n"] for r in top)], float)
     with np.errstate(divide="ignore"):

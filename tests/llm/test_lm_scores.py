@@ -11,7 +11,7 @@ def brute_force(texts, vocabulary):
     words = [(t or "").lower().split() for t in texts]
     counts = Counter(w for ws in words for w in ws)
     total = sum(counts.values())
-    known = set(sorted(counts, key=lambda w: (-counts[w], w))[:vocabulary])
+    known = {w for w, n in counts.items() if sum(m >= n for m in counts.values()) <= vocabulary}
     words = [[w if w in known else None for w in ws] for ws in words]
     counts = Counter(w for ws in words for w in ws)
     pairs = Counter(p for ws in words for p in zip(ws, ws[1:]))
