@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from shopscope.llm.shared import map_texts
 
 #: Labelled texts that the model is fitted on, at most.
-SAMPLE = 10_000
+SAMPLE = 8_000
 BUCKETS = 1 << 22
 FEATURES = 128
 FACTORS = 4
@@ -78,15 +78,14 @@ class FactorizationMachine:
         return score
 
 
-def fit_machine(bags: list[list[int]], labels: np.ndarray, features: int = FEATURES, factors: int = FACTORS,
+def fit_machine(every: np.ndarray, lengths: np.ndarray, labels: np.ndarray, features: int = FEATURES, factors: int = FACTORS,
                 steps: int = 300, rate: float = 0.05, penalty: float = 2e-3, rare: float = 3.0, seed: int = 0) -> FactorizationMachine:
-    """Fit by Adam on the logistic loss. ``bags`` holds each text's distinct term buckets.
+    """Fit by Adam on the logistic loss. ``every`` holds the texts' distinct term
+    buckets one after the other, ``lengths`` how many each text has.
 
     Toxic texts are the rare class and count ``rare`` times.
     """
     labels = labels.astype(np.float32)
-    lengths = np.array([len(b) for b in bags], np.int64)
-    every = np.fromiter((t for b in bags for t in b), np.int64, int(lengths.sum()))
     found, at = np.unique(every, return_inverse=True)
     has = np.bincount(at, minlength=len(found))
     toxic = np.bincount(at, np.repeat(labels, lengths), len(found))
@@ -95,7 +94,7 @@ def fit_machine(bags: list[list[int]], labels: np.ndarray, features: int = FEATU
     chosen = np.sort(np.argsort(-np.abs(lift), kind="stable")[:features])
     place = np.full(len(found), -1)
     place[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(bags), len(chosen)), np.float32)
+    x = np.zeros((len(lengths), len(chosen)), np.float32)
     row, column = np.repeat(np.arange(len(bags)), lengths), place[at]
     x[row[column >= 0], column[column >= 0]] = 1
 
@@ -132,8 +131,9 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
     chosen = usable.groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).cast("int").alias("_label")).orderBy(F.xxhash64("_id"), "_id").limit(sample)
     texts = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("_id")).select("_id", "_label", F.col(text).alias("_text"))
     bags = map_texts(texts, "_text", ["_id", "_label"], "terms array<int>", lambda batch: {"terms": [bag(t) for t in batch]})
-    rows = bags.orderBy("_id").limit(2 * sample).toPandas()
-    return fit_machine(rows["terms"].tolist(), rows["_label"].to_numpy())
+    rows = bags.orderBy("_id").limit(2 * sample).toArrow()
+    terms = rows["terms"].combine_chunks()
+    return fit_machine(terms.flatten().to_numpy(), terms.value_lengths().to_numpy(), rows["_label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from shopscope.llm.toxicity import bag, fit_machine, held_out, score_toxicity, t
 def test_learns_a_pair_that_single_weights_miss():
     """Either word alone is harmless and both together are not; invented words."""
     texts = ["blorp here", "zindle here", "nothing here", "blorp zindle here"] * 50
-    machine = fit_machine([bag(t) for t in texts], np.array([0, 0, 0, 1] * 50), steps=600, penalty=1e-5)
+    bags = [bag(t) for t in texts]
+    machine = fit_machine(np.concatenate(bags), np.array([len(b) for b in bags]), np.array([0, 0, 0, 1] * 50), steps=600, penalty=1e-5)
     scores = machine.scorer()(texts[:4])
     assert (scores[:3] < 0.5).all() and scores[3] > 0.5
 
