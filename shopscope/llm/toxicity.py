@@ -79,7 +79,7 @@ class FactorizationMachine:
 
 
 def fit_machine(every: np.ndarray, lengths: np.ndarray, labels: np.ndarray, features: int = FEATURES, factors: int = FACTORS,
-                steps: int = 300, rate: float = 0.05, penalty: float = 2e-3, rare: float = 3.0, seed: int = 0) -> FactorizationMachine:
+                steps: int = 300, rate: float = 0.05, penalty: float = 5e-3, rare: float = 4.0, seed: int = 0) -> FactorizationMachine:
     """Fit by Adam on the logistic loss. ``every`` holds the texts' distinct term
     buckets one after the other, ``lengths`` how many each text has.
 
@@ -95,7 +95,7 @@ def fit_machine(every: np.ndarray, lengths: np.ndarray, labels: np.ndarray, feat
     place = np.full(len(found), -1)
     place[chosen] = np.arange(len(chosen))
     x = np.zeros((len(lengths), len(chosen)), np.float32)
-    row, column = np.repeat(np.arange(len(bags)), lengths), place[at]
+    row, column = np.repeat(np.arange(len(lengths)), lengths), place[at]
     x[row[column >= 0], column[column >= 0]] = 1
 
     emphasis = np.where(labels > 0, rare, 1)
