@@ -63,9 +63,8 @@ def lenient_int(c) -> Column:
 def lenient_timestamp(c) -> Column:
     """'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss' naming a real calendar time, else null."""
     c = col_(c)
-    full = F.when(c.rlike(DATETIME_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")))
-    day = F.when(c.rlike(DATE_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
-    return F.coalesce(full, day).cast("timestamp_ntz")
+    # The cast reads the text as it stands, whatever the session's time zone skips or repeats.
+    return F.when(c.rlike(DATETIME_PATTERN) | c.rlike(DATE_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def lenient_flag(c) -> Column:

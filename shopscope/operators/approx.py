@@ -37,8 +37,8 @@ def approx_money_quartiles(clean: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     """Estimated quartiles of unit price, order amount and shipping cost, with exact counts."""
     long = clean.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in MONEY_COLUMNS])).alias("s")
-    ).select("s.*").where(F.col("v").isNotNull())
-    q = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"),
+    ).select("s.*")
+    q = long.groupBy("column_name").agg(F.count("v").alias("n"),
                                         F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     return q.select("column_name", "n", F.col("_q")[0].alias("p25_est"), F.col("_q")[1].alias("p50_est"),
                     F.col("_q")[2].alias("p75_est"))

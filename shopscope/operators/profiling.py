@@ -41,16 +41,19 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def _long(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])).alias("s")
-    ).select("s.*").where(F.col("v").isNotNull())
+    ).select("s.*")
 
 
 def numeric_summary(clean: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Count, mean, sample sd, min, exact quartiles and max per numeric column, 2 dp."""
+    """Count, mean, sample sd, min, exact quartiles and max per numeric column, 2 dp.
+
+    A column without any value has a row with count 0 and nulls.
+    """
     long = _long(clean, columns)
     moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
-    q = exact_percentiles(long, "v", [0.25, 0.5, 0.75], ["column_name"])
+    q = exact_percentiles(long.where(F.col("v").isNotNull()), "v", [0.25, 0.5, 0.75], ["column_name"])
     qw = q.groupBy("column_name").agg(*[F.max(F.when(F.col("q") == F.lit(p), F.col("value"))).alias(n)
                                         for n, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))])
     out = moments.join(qw, "column_name", "left")

@@ -83,10 +83,14 @@ def segment_top_category(completed: DataFrame, labels: DataFrame, segment_col: s
 
 def segment_profiles(features: DataFrame, labels: DataFrame, top_category: DataFrame, playbook: DataFrame,
                      segment_col: str = "rfm_segment") -> DataFrame:
-    """Size, share, mean value, order value, orders and return rate per segment, with top category and action."""
+    """Size, share, mean value, order value, orders and return rate per segment, with top category and action.
+
+    ``labels`` is joined only when ``features`` has no ``segment_col`` of its own.
+    """
     total = features.agg(F.count(F.lit(1)).alias("_all"))
-    joined = features.join(labels.select("customer_id", segment_col), "customer_id", "inner").where(
-        F.col(segment_col).isNotNull())
+    if segment_col not in features.columns:
+        features = features.join(labels.select("customer_id", segment_col), "customer_id", "inner")
+    joined = features.where(F.col(segment_col).isNotNull())
     agg = joined.groupBy(F.col(segment_col).alias("segment")).agg(
         F.count(F.lit(1)).alias("size"),
         rnd(F.avg("clv"), 2).alias("avg_clv"),

@@ -5,14 +5,14 @@ from __future__ import annotations
 from shopscope.schema import REQUIRED_COLUMNS, raw_schema
 
 BASE = {
-    "order_id": "ORD0000001", "customer_id": "CUST001", "customer_name": "Test Person",
+    "order_id": "ORD0000000417", "customer_id": "CUST000000088", "customer_name": "Test Person",
     "customer_email": "test.person@example.org", "customer_age": "30", "customer_gender": "Female",
-    "customer_city": "Glenhollow", "customer_state": "Northvale", "registration_date": "2021-06-01",
-    "order_date": "2022-03-15", "order_status": "Completed", "product_id": "PROD000001",
+    "customer_city": "Glenhollow", "customer_state": "Northvale", "registration_date": "2020-11-20",
+    "order_date": "2023-02-07", "order_status": "Completed", "product_id": "PROD000001",
     "product_name": "Brand Widget Pro 1", "category": "Electronics", "sub_category": "Widgets", "brand": "Brand",
-    "unit_price": "15000", "quantity": "1", "discount_percent": "10", "shipping_cost": "49",
+    "unit_price": "7200", "quantity": "1", "discount_percent": "20", "shipping_cost": "35",
     "payment_method": "Credit Card", "device_type": "Mobile", "rating": "4", "review_text": "Fine",
-    "is_returned": "False", "delivery_days": "4",
+    "is_returned": "False", "delivery_days": "3",
 }
 
 
@@ -27,17 +27,16 @@ def raw_frame(spark, lines: list[tuple]):
 
 
 def four_rows(spark):
-    """Four lines: the fourth repeats the first, the third lacks a customer id."""
+    """Four lines: the third repeats the first, the fourth lacks a customer id."""
     return raw_frame(spark, [
         line(1),
-        line(2, order_id="ORD0000002", customer_id="CUST002", registration_date="2021-08-15",
-             order_date="2022-05-20", order_status="Returned", is_returned="True", category="Fashion",
-             unit_price="999", quantity="2", discount_percent="0", shipping_cost="0", rating=None,
-             review_text=None, delivery_days="8"),
-        line(3, order_id="ORD0000003", customer_id=None, registration_date="2022-01-10", order_date="2022-07-01",
-             category="Home & Kitchen", unit_price="450", discount_percent="5", shipping_cost="59", rating="5",
-             review_text=None, delivery_days="6"),
-        line(4),
+        line(2, order_id="ORD0000000902", customer_id="CUST000000131", registration_date="2023-01-02",
+             order_date="2023-10-14", order_status="Returned", is_returned="True", category="Garden",
+             unit_price="310", quantity="4", discount_percent="50", shipping_cost="12.5", rating=None,
+             review_text=None, delivery_days="11"),
+        line(3),
+        line(4, order_id="ORD0000000903", customer_id=None, order_date="2023-11-30", category="Toys",
+             unit_price="88", discount_percent="15", shipping_cost="9"),
     ])
 
 

@@ -1,6 +1,7 @@
 import pytest
 
 from shopscope.operators import cleaning as C
+from shopscope.operators.profiling import NUMERIC_COLUMNS, numeric_summary
 from shopscope.sources import orders as S
 from tests.fixtures import four_rows, orders_from
 
@@ -12,16 +13,16 @@ def by_id(df):
 def test_four_row_fixture(spark):
     raw = four_rows(spark)
     clean = by_id(C.clean_orders(raw))
-    assert set(clean) == {"ORD0000001", "ORD0000002"}
-    a, b = clean["ORD0000001"], clean["ORD0000002"]
-    assert (a.total_amount, a.profit_margin, b.total_amount, b.profit_margin) == (13549.0, 40.0, 1998.0, 40.0)
+    assert set(clean) == {"ORD0000000417", "ORD0000000902"}
+    a, b = clean["ORD0000000417"], clean["ORD0000000902"]
+    assert (a.total_amount, a.profit_margin, b.total_amount, b.profit_margin) == (5795.0, 40.0, 632.5, 40.0)
     assert b.rating == 4.0 and b.review_text == "No Review"
-    assert (a.order_month_year, a.order_quarter, b.order_month_year, b.order_quarter) == ("2022-03", 1, "2022-05", 2)
-    assert (a.order_day_of_week, a.is_weekend, b.order_day_of_week, b.is_weekend) == ("Tuesday", False, "Friday", False)
-    assert (a.customer_tenure_days, b.customer_tenure_days) == (287, 278)
-    assert (a.delivery_status, b.delivery_status) == ("Fast", "Normal")
-    assert (a.discount_bucket, b.discount_bucket) == ("Low (1-10%)", "No Discount")
-    assert (a.price_tier, b.price_tier) == ("Premium", "Economy")
+    assert (a.order_month_year, a.order_quarter, b.order_month_year, b.order_quarter) == ("2023-02", 1, "2023-10", 4)
+    assert (a.order_day_of_week, a.is_weekend, b.order_day_of_week, b.is_weekend) == ("Tuesday", False, "Saturday", True)
+    assert (a.customer_tenure_days, b.customer_tenure_days) == (809, 285)
+    assert (a.delivery_status, b.delivery_status) == ("Fast", "Slow")
+    assert (a.discount_bucket, b.discount_bucket) == ("Medium (11-25%)", "High (26-50%)")
+    assert (a.price_tier, b.price_tier) == ("Mid-range", "Budget")
     audit = C.cleaning_audit(raw).first()
     assert (audit.rows_before, audit.full_duplicates, audit.id_duplicates, audit.null_keys, audit.outliers,
             audit.rows_after, audit.rows_removed, audit.pct_removed) == (4, 1, 0, 1, 0, 2, 2, 50.0)
@@ -78,3 +79,21 @@ def test_schema_check(spark):
     assert len(report) == 26 and report["rating"] is False and report["order_id"] is True
     with pytest.raises(ValueError):
         S.require_columns(raw.drop("rating"))
+
+
+def test_times_ignore_the_session_zone(spark):
+    """A time that a zone skips in spring stays as written, and no-dates stay null."""
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        raw = orders_from(spark, [{"order_date": d} for d in ("2022-03-13 02:30:00", "2023-02-30", "2023-02-28")])
+        found = [str(r[0]) for r in C.typed_orders(raw).orderBy("line_no").select("order_date").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == ["2022-03-13 02:30:00", "None", "2023-02-28 00:00:00"]
+
+
+def test_columns_without_values_are_summarised(spark):
+    clean = C.clean_orders(orders_from(spark, [{"order_date": "N/A", "order_id": str(i)} for i in range(3)]))
+    rows = {r.column_name: r for r in numeric_summary(clean).collect()}
+    assert set(rows) == set(NUMERIC_COLUMNS) and rows["unit_price"]["count"] == 3
+    assert (rows["order_year"]["count"], rows["order_year"]["mean"], rows["order_year"]["p50"]) == (0, None, None)

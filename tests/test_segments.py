@@ -56,3 +56,19 @@ def test_projection_is_centred_and_uncorrelated(spark):
     p = G.pca_projection(z)
     s = p.agg(F.avg("pca_x").alias("mx"), F.avg("pca_y").alias("my"), F.corr("pca_x", "pca_y").alias("c")).first()
     assert abs(s.mx) < 1e-9 and abs(s.my) < 1e-9 and abs(s.c) < 1e-6
+
+
+def test_profiles_of_both_kinds_of_segment(spark):
+    """The label can stand in the customer table, as for clusters, or beside it, as for rule segments."""
+    from shopscope.operators.segments import segment_profiles
+
+    values = [("C1", 100.0, 50.0, 2, 0.0), ("C2", 300.0, 100.0, 3, 50.0), ("C3", 10.0, 10.0, 1, 0.0), ("C4", 1.0, 1.0, 1, 0.0)]
+    features = spark.createDataFrame(values, "customer_id string, clv double, avg_order_value double, total_orders long, return_rate double")
+    labels = spark.createDataFrame([("C1", "big"), ("C2", "big"), ("C3", "small"), ("C4", None)], "customer_id string, label string")
+    top = spark.createDataFrame([("big", "Toys")], "label string, top_category string")
+    playbook = spark.createDataFrame([("big", "Thank them")], "segment string, action string")
+    for table in (features, features.join(labels, "customer_id")):
+        rows = {r.segment: r for r in segment_profiles(table, labels, top, playbook, "label").collect()}
+        big, small = rows["big"], rows["small"]
+        assert len(rows) == 2 and (big["size"], big.pct, big.avg_clv, big.avg_order_value, big.avg_orders, big.avg_return_rate) == (2, 50.0, 200.0, 75.0, 2.5, 25.0)
+        assert (big.top_category, big.recommendation, small["size"], small.top_category) == ("Toys", "Thank them", 1, None)
