@@ -35,16 +35,16 @@ def test_order_gap_and_mode_tie(spark):
     clean = C.clean_orders(raw)
     gaps = {r.customer_id: r.avg_days_between_orders for r in U.customer_order_gaps(clean).collect()}
     # CUST001: gaps 3 and 7. CUST002: 0 whole days, then 1 whole day (39 hours).
-    assert gaps == {"CUST001": 5.0, "CUST002": 0.5}
+    assert gaps == {"CUST000000088": 5.0, "CUST002": 0.5}
     metrics = {r.customer_id: r for r in U.customer_metrics(clean).collect()}
-    assert metrics["CUST001"].preferred_category == "a"
+    assert metrics["CUST000000088"].preferred_category == "a"
 
 
 def test_no_completed_order_means_no_feature_row(spark):
     raw = orders_from(spark, [{"order_id": "O1"}, {"order_id": "O2", "customer_id": "CUST009",
                                                   "order_status": "Cancelled"}])
     feats = U.customer_features(C.clean_orders(raw))
-    assert [r.customer_id for r in feats.collect()] == ["CUST001"]
+    assert [r.customer_id for r in feats.collect()] == ["CUST000000088"]
     assert len(feats.columns) == 30
 
 

@@ -33,7 +33,7 @@ def test_slice_predicates_reach_the_clean_table_scan(spark):
 
     path = os.path.join(tempfile.mkdtemp(prefix="plan-test-"), "clean")
     S.write_parquet(C.clean_orders(four_rows(spark)), path)
-    sliced = V.slice_orders(S.read_clean_orders(spark, path), "2022-03-01", "2022-03-31", devices=["Mobile"])
+    sliced = V.slice_orders(S.read_clean_orders(spark, path), "2023-02-01", "2023-02-28", devices=["Mobile"])
     plan = _plan(sliced.select("order_id"))
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
     assert "order_date" in pushed and "device_type" in pushed
