@@ -5,8 +5,8 @@ whole source enters the mix and which further blocks enter once more, so that it
 to the target as whole documents allow. The drawn blocks of all sources are then dealt to the output
 shards by a splitting tree: at each node a multivariate hypergeometric draw splits the exact number of
 blocks per source between the two halves of the shards, as a uniform shuffle of all blocks would.
-Each shard takes its quota from the source's permuted blocks, so no block goes to two shards, and
-orders its documents at random.
+Each shard takes its quota from the source's permuted draws, so no draw goes to two shards, and orders
+its documents at random.
 
 Only word counts per (source, block) reach the driver: at most ``blocks`` rows for each source.
 """
