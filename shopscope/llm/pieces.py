@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole tables by suffix-array matching.
 
 The model is a byte-pair vocabulary with byte fallback. Its merges never cross from a word into the
-space after it, so a text is encoded chunk by chunk (spaces and the word behind them), and a batch
-encodes each chunk that is new to it once:
+space after it, nor (in most vocabularies) from letters to punctuation, so a text is encoded chunk by
+chunk (spaces and what stands behind them), and a batch encodes each chunk that is new to it once:
 
 1. The new chunks are concatenated and their suffixes sorted, by as many characters as the
    longest piece has.
@@ -21,7 +21,7 @@ import heapq
 import os
 import re
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +34,11 @@ NO_EDGE = np.iinfo(np.int32).max
 #: Chunks of more symbols are merged with a heap, which stays fast for runs without any space.
 LONG = 200
 #: Chunks whose ids a worker remembers between batches.
-KNOWN = 400_000
+KNOWN = 800_000
 _SPACE = "▁"
-_CHUNK = re.compile(" +[^ ]*")
+_WORD = re.compile(" +[^ ]*| *[^ ]+")
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_RUN = re.compile(f" *(?:[{_LATIN}]+|[^ {_LATIN}]+)| +")
 
 
 @dataclass
@@ -78,6 +80,8 @@ class Encoder:
         ids = np.array(sorted(np.flatnonzero(vocabulary.plain), key=lambda i: len(vocabulary.pieces[i])))
         texts = [vocabulary.pieces[i] for i in ids]
         self.longest = max(map(len, texts))
+        # Runs of letters and of other signs can be chunks of their own only if no piece joins the two.
+        self.chunk = _RUN if all(_RUN.fullmatch(t.replace(_SPACE, " ")) for t in texts) else _WORD
         self.letters = np.unique(np.array([ord(c) for t in texts for c in t], np.uint32))
         self.ids, self.lengths = ids, np.array([len(t) for t in texts])
         # Letters as two-byte numbers from 1; 0 ends a suffix and 65535 lies beyond all letters.
@@ -223,7 +227,7 @@ class Encoder:
         if len(self.known) > KNOWN:
             self.known, self.flat, self.starts = Numbered(), self.flat[:0], self.starts[:1]
         old = len(self.known)
-        words = [np.fromiter(map(self.known.__getitem__, _CHUNK.findall(" " + t)), np.int64) if t else np.zeros(0, np.int64) for t in texts]
+        words = [np.fromiter(map(self.known.__getitem__, self.chunk.findall(" " + t.replace(_SPACE, " "))), np.int64) if t else np.zeros(0, np.int64) for t in texts]
         counts = [len(w) for w in words]
         word = np.concatenate(words) if words else np.zeros(0, np.int64)
         if len(self.known) > old:
@@ -239,14 +243,23 @@ class Encoder:
 
 
 def decoder(vocabulary: Vocabulary):
-    """A function from lists of ids to texts. Ids outside the vocabulary and control pieces give nothing."""
+    """A function from an Arrow array of id lists to texts. Ids outside the vocabulary and control pieces give nothing."""
     written = [p.replace(_SPACE, " ").encode() if plain else b"" for p, plain in zip(vocabulary.pieces, vocabulary.plain)]
     for value, i in enumerate(vocabulary.bytes):
         written[i] = bytes([value])
-    table = dict(enumerate(written))
-
-    def decode(ids: list[int] | None) -> str:
-        return b"".join([table.get(i, b"") for i in ids or ()]).decode("utf-8", "replace").removeprefix(" ")
+    nothing = len(written)
+    letters = np.frombuffer(b"".join(written), np.uint8)
+    sizes = np.array([*map(len, written), 0])
+    starts = np.cumsum(sizes) - sizes
+
+    def decode(lists: pa.ListArray) -> list[str]:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids < 0) | (ids > nothing), nothing, ids)
+        size = sizes[ids]
+        ends = np.append(0, np.cumsum(size))
+        text = letters[np.repeat(starts[ids] - ends[:-1], size) + np.arange(ends[-1])].tobytes()
+        bounds = ends[np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))].tolist()
+        return [text[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in pairwise(bounds)]
 
     return decode
 
@@ -270,9 +283,9 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_i
     """``keep`` columns (default: all) and ``decoded``, the text of each list of ids; null lists give an empty text."""
     decode = None
 
-    def work(lists: list[list[int] | None]) -> dict[str, list[str]]:
+    def work(lists: pa.ListArray) -> dict[str, list[str]]:
         nonlocal decode
         decode = decode or decoder(vocabulary)
-        return {"decoded": [decode(x) for x in lists]}
+        return {"decoded": decode(lists)}
 
-    return map_texts(encoded, ids, encoded.columns if keep is None else keep, "decoded string", work)
+    return map_texts(encoded, ids, encoded.columns if keep is None else keep, "decoded string", work, as_arrow=True)

@@ -42,11 +42,11 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, salt:
 
 
 def map_texts(df: DataFrame, text: str, keep: list[str], schema: str,
-              work: Callable[[list], dict[str, Any]], rows: int = 500) -> DataFrame:
+              work: Callable[[Any], dict[str, Any]], rows: int = 500, as_arrow: bool = False) -> DataFrame:
     """Run ``work`` over the texts of ``df`` in small Arrow batches.
 
-    ``work`` takes a list of texts and returns the new columns, named and typed by ``schema``, as lists
-    or arrays. The columns ``keep`` pass through untouched. Batches hold at most ``rows`` texts, which
+    ``work`` takes a list of texts (with ``as_arrow``, the column as an Arrow array) and returns the new
+    columns, named and typed by ``schema``, as lists or arrays. The columns ``keep`` pass through untouched. Batches hold at most ``rows`` texts, which
     bounds memory when some texts are very long.
     """
     kept = [df.schema[c] for c in keep]
@@ -60,7 +60,8 @@ def map_texts(df: DataFrame, text: str, keep: list[str], schema: str,
         for whole in batches:
             for at in range(0, whole.num_rows, rows):
                 part = whole.slice(at, rows)
-                made = work(part.column(part.schema.get_field_index(text)).to_pylist())
+                column = part.column(part.schema.get_field_index(text))
+                made = work(column if as_arrow else column.to_pylist())
                 columns = [part.column(part.schema.get_field_index(c)) for c in keep]
                 columns += [v if isinstance(v := made[f.name], pa.Array) else pa.array(v, arrow.field(f.name).type) for f in fields]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)

@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 
@@ -30,7 +31,8 @@ def test_ids_equal_the_librarys(library, encoder, vocabulary):
     ]
     assert encoder.encode(texts).to_pylist() == [library.encode(t) for t in texts]
     decode = decoder(vocabulary)
-    assert [decode(i) for i in encoder.encode(texts).to_pylist()] == [t.replace("▁", " ") for t in texts]
+    assert decode(encoder.encode(texts)) == [t.replace("▁", " ") for t in texts]
+    assert decode(pa.array([None, [], [None, -1, 10**6, 1], [0xE9]], pa.list_(pa.int32())))[:3] == ["", "", ""]
     assert encoder.encode([None]).to_pylist() == [[]] and encoder.encode([]).to_pylist() == []
 
 
