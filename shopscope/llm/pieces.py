@@ -34,7 +34,7 @@ NO_EDGE = np.iinfo(np.int32).max
 #: Chunks of more symbols are merged with a heap, which stays fast for runs without any space.
 LONG = 200
 #: Chunks whose ids a worker remembers between batches.
-KNOWN = 800_000
+KNOWN = 400_000
 _SPACE = "▁"
 _WORD = re.compile(" +[^ ]*| *[^ ]+")
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
