@@ -112,6 +112,47 @@ def seasonality(completed: DataFrame) -> DataFrame:
     return revenue_by(dated, ["order_year", "order_month"]).select("order_year", "order_month", "revenue")
 
 
+def category_monthly_share(completed: DataFrame) -> DataFrame:
+    """Completed revenue per month and category, and its share of the month's revenue in percent."""
+    dated = completed.where(F.col("order_date").isNotNull()).withColumnRenamed("order_month_year", "month")
+    # One row per month and category reaches this window.
+    total = F.sum("revenue_cents").over(Window.partitionBy("month"))
+    return revenue_by(dated, ["month", "category"]).withColumn("_total", total).select(
+        "month", "category", "revenue",
+        F.when(F.col("_total") != 0, rnd(F.col("revenue_cents") / F.col("_total") * F.lit(100.0), 2)).alias("share_pct"))
+
+
+def delivery_rating_table(completed: DataFrame) -> DataFrame:
+    """Orders, mean rating and its sample deviation (null for one order) per delivery status and category."""
+    return (_non_null(completed, ["delivery_status", "category", "rating"]).groupBy("delivery_status", "category")
+            .agg(F.count(F.lit(1)).alias("orders"), F.avg("rating").alias("avg_rating"),
+                 F.stddev_samp("rating").alias("rating_stddev")))
+
+
+def price_elasticity(completed: DataFrame) -> DataFrame:
+    """How units sold respond to the paid price, per category.
+
+    Each product and month gives a point of log units and log price. The
+    elasticity is the least-squares slope after taking out every product's own
+    mean, so it compares a product with itself only. Null when no product of
+    the category changed its price.
+    """
+    paid = F.col("unit_price") * F.col("quantity") * (F.lit(1.0) - F.col("discount_percent") / F.lit(100.0))
+    points = (_non_null(completed, ["order_date", "category", "product_id"])
+              .groupBy("category", "product_id", "order_month_year")
+              .agg(F.sum("quantity").alias("_units"), (F.sum(paid) / F.sum("quantity")).alias("_price"))
+              .where(F.col("_price") > 0)
+              .select("category", "product_id", F.ln("_units").alias("_u"), F.ln("_price").alias("_p")))
+    products = points.groupBy("category", "product_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.covar_pop("_u", "_p").alias("_both"), F.var_pop("_p").alias("_own"),
+        # Sums of equal prices may differ in their last digits.
+        (F.max("_p") - F.min("_p") > 1e-9).alias("_moved"))
+    return products.groupBy("category").agg(
+        F.count(F.lit(1)).alias("products"), F.sum("_n").alias("points"),
+        (F.sum(F.when(F.col("_moved"), F.col("_n") * F.col("_both")))
+         / F.sum(F.when(F.col("_moved"), F.col("_n") * F.col("_own")))).alias("elasticity"))
+
+
 def revenue_by_status(clean: DataFrame) -> DataFrame:
     """Amount and share of the total per exact order status."""
     rev = revenue_by(clean, ["order_status"])
@@ -214,6 +255,25 @@ AOV_BY_CATEGORY_SQL = with_clean("""
 SELECT category, round_even(sum(round_even(total_amount * 100, 0))::BIGINT / count(total_amount) / 100.0 * 100, 0) / 100 AS avg_order_value,
        count(DISTINCT order_id) AS orders
 FROM completed_orders WHERE category IS NOT NULL GROUP BY 1""")
+CATEGORY_MONTHLY_SHARE_SQL = with_clean(""", shares AS (
+  SELECT order_month_year AS month, category, sum(round_even(total_amount * 100, 0))::BIGINT AS c
+  FROM completed_orders WHERE order_date IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2)
+SELECT month, category, c / 100.0 AS revenue,
+       round_even(c / nullif(sum(c) OVER (PARTITION BY month), 0) * 100 * 100, 0) / 100 AS share_pct FROM shares""")
+DELIVERY_RATING_TABLE_SQL = with_clean("""
+SELECT delivery_status, category, count(*) AS orders, avg(rating) AS avg_rating, stddev_samp(rating) AS rating_stddev
+FROM completed_orders WHERE delivery_status IS NOT NULL AND category IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2""")
+PRICE_ELASTICITY_SQL = with_clean(""", points AS (
+  SELECT category, product_id, ln(sum(quantity)) AS u,
+         ln(sum(unit_price * quantity * (1 - discount_percent / 100)) / sum(quantity)) AS p
+  FROM completed_orders WHERE order_date IS NOT NULL AND category IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY category, product_id, order_month_year
+  HAVING sum(unit_price * quantity * (1 - discount_percent / 100)) > 0)
+, centred AS (
+  SELECT *, u - avg(u) OVER (PARTITION BY category, product_id) AS du, p - avg(p) OVER (PARTITION BY category, product_id) AS dp
+  FROM points)
+SELECT category, count(DISTINCT product_id) AS products, count(*) AS points,
+       CASE WHEN max(abs(dp)) > 1e-9 THEN sum(du * dp) / sum(dp * dp) END AS elasticity FROM centred GROUP BY 1""")
 ORDERS_BY_CATEGORY_SQL = with_clean("""
 SELECT category, count(DISTINCT order_id) AS orders FROM clean_orders WHERE category IS NOT NULL GROUP BY 1""")
 CATEGORY_MATRIX_SQL = with_clean("""

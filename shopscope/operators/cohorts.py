@@ -2,10 +2,9 @@
 
 Every operator takes an optional list of grouping columns ``by`` (for example
 a saved view id), so one plan serves the whole table and every slice. No
-window is partitioned by customer: the customer's first month is a grouped
-minimum joined back, and "active last observed month" is a join of the
-customer-month table with itself, keyed by (customer, month), so a customer
-with a third of all orders is spread over many tasks.
+order is shuffled by customer alone: orders are first reduced to one row per
+customer and month, and whatever is joined back to orders is keyed by both, so
+a customer with a third of all orders is spread over as many tasks as months.
 """
 
 from __future__ import annotations
@@ -29,33 +28,39 @@ def cohort_assign(completed: DataFrame, by: list[str] | None = None) -> DataFram
     """Tag each dated completed order with its month, its customer's first month and the distance."""
     by = list(by or [])
     dated = _dated(completed).withColumn("_m", month_index("order_date"))
-    first = dated.groupBy(*by, "customer_id").agg(F.min("_m").alias("_c"))
-    tagged = dated.join(first, [*by, "customer_id"], "inner")
+    # A customer has at most one row per calendar month in this window.
+    months = dated.select(*by, "customer_id", "_m").distinct().withColumn(
+        "_c", F.min("_m").over(Window.partitionBy(*by, "customer_id")))
+    tagged = dated.join(months, [*by, "customer_id", "_m"], "inner")
     return tagged.select(*by, "order_id", "customer_id", month_label("_m").alias("order_period"),
                          month_label("_c").alias("cohort_month"),
                          (F.col("_m") - F.col("_c")).cast("int").alias("cohort_index"),
                          "total_amount")
 
 
-def cohort_cells(completed: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Long cohort table: per (cohort_month, cohort_index <= 12) distinct customers and order revenue.
+def customer_months(completed: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """One row per customer and month with a dated completed order: exact cents spent and number of amounts.
 
-    Orders are first reduced to one row per (customer, month) with exact cent
-    sums and order counts, so the join to each customer's first month moves
-    at most one row per customer and calendar month.
+    ``month_index`` counts months from year 0. Cohort cells and churn both follow from this table.
+    """
+    return (_dated(completed).groupBy(*(by or []), "customer_id", month_index("order_date").alias("month_index"))
+            .agg(F.sum(cents("total_amount")).alias("spent_cents"), F.count("total_amount").alias("amounts")))
+
+
+def cohort_cells(months: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Long cohort table from :func:`customer_months`: per (cohort_month, cohort_index <= 12) distinct
+    customers, mean order amount and mean spend per customer.
     """
     by = list(by or [])
-    cm = (_dated(completed).withColumn("_m", month_index("order_date"))
-          .groupBy(*by, "customer_id", "_m").agg(F.sum(cents("total_amount")).alias("_c"),
-                                                  F.count("total_amount").alias("_n")))
-    first = cm.groupBy(*by, "customer_id").agg(F.min("_m").alias("_first"))
-    tagged = cm.join(first, [*by, "customer_id"], "inner").withColumn("_k", F.col("_m") - F.col("_first"))
+    first = F.min("month_index").over(Window.partitionBy(*by, "customer_id"))
+    tagged = months.withColumn("_first", first).withColumn("_k", F.col("month_index") - F.col("_first"))
     inside = tagged.where(F.col("_k") <= HORIZON)
     cells = inside.groupBy(*by, "_first", "_k").agg(
         F.count(F.lit(1)).alias("customers"),
-        (F.sum("_c") / F.sum("_n") / F.lit(100.0)).alias("_mean_amount"))
+        (F.sum("spent_cents") / F.sum("amounts") / F.lit(100.0)).alias("_mean_amount"),
+        (F.sum("spent_cents") / F.lit(100.0) / F.count(F.lit(1))).alias("_mean_spend"))
     return cells.select(*by, month_label("_first").alias("cohort_month"), F.col("_k").cast("int").alias("cohort_index"),
-                        "customers", "_mean_amount")
+                        "customers", "_mean_amount", "_mean_spend")
 
 
 def _with_size(cells: DataFrame, by: list[str]) -> DataFrame:
@@ -72,7 +77,7 @@ def _wide(long: DataFrame, by: list[str], value: str, cast: str) -> DataFrame:
 def cohort_counts_long(completed: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Cells of cohorts with at least five customers: customers and retention in percent."""
     by = list(by or [])
-    cells = _with_size(cohort_cells(completed, by), by)
+    cells = _with_size(cohort_cells(customer_months(completed, by), by), by)
     big = cells.where(F.col("_size") >= MIN_COHORT)
     return big.select(*by, "cohort_month", "cohort_index", "customers",
                       (rnd(F.col("customers") / F.col("_size"), 4) * F.lit(100.0)).alias("retention_pct"))
@@ -90,13 +95,21 @@ def cohort_retention(completed: DataFrame) -> DataFrame:
 
 def cohort_revenue(completed: DataFrame) -> DataFrame:
     """Mean order amount per cohort cell, every cohort included."""
-    cells = cohort_cells(completed)
+    cells = cohort_cells(customer_months(completed))
     return _wide(cells.withColumn("_v", rnd("_mean_amount", 2)), [], "_v", "double")
 
 
-def cohort_suite_cells(completed: DataFrame) -> DataFrame:
-    """Long cohort cells with counts and retention (null below five customers) and mean order revenue."""
-    cells = _with_size(cohort_cells(completed), [])
+def cohort_revenue_per_customer(completed: DataFrame) -> DataFrame:
+    """Mean spend per customer who bought in the month, per cohort cell, every cohort included."""
+    cells = cohort_cells(customer_months(completed))
+    return _wide(cells.withColumn("_v", rnd("_mean_spend", 2)), [], "_v", "double")
+
+
+def cohort_suite_cells(months: DataFrame) -> DataFrame:
+    """Long cohort cells from :func:`customer_months`, with counts and retention (null below five
+    customers) and mean order revenue.
+    """
+    cells = _with_size(cohort_cells(months), [])
     big = F.col("_size") >= MIN_COHORT
     return cells.select("cohort_month", "cohort_index",
                         F.when(big, F.col("customers")).alias("customers"),
@@ -106,8 +119,13 @@ def cohort_suite_cells(completed: DataFrame) -> DataFrame:
 
 def monthly_churn(completed: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per observed month but the first: actives, customers lost since the previous observed month, rate."""
+    return churn_of_months(customer_months(completed, by), by)
+
+
+def churn_of_months(customer_month: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """:func:`monthly_churn` from the table of :func:`customer_months`."""
     by = list(by or [])
-    cm = _dated(completed).select(*by, "customer_id", month_index("order_date").alias("m")).distinct()
+    cm = customer_month.select(*by, "customer_id", F.col("month_index").alias("m"))
     months = cm.select(*by, "m").distinct()
     # One row per observed month and group: bounded by the calendar.
     order = Window.partitionBy(*by).orderBy("m") if by else Window.orderBy("m")
@@ -140,7 +158,8 @@ COHORT_CTE = """
 )
 , cells AS (
   SELECT c, m - c AS k, count(DISTINCT customer_id) AS customers,
-         sum(round_even(total_amount * 100, 0))::BIGINT / count(total_amount) / 100.0 AS mean_amount
+         sum(round_even(total_amount * 100, 0))::BIGINT / count(total_amount) / 100.0 AS mean_amount,
+         sum(round_even(total_amount * 100, 0))::BIGINT / 100.0 / count(DISTINCT customer_id) AS mean_spend
   FROM ca WHERE m - c <= 12 GROUP BY 1, 2
 )
 , sized AS (SELECT cells.*, s.customers AS size FROM cells LEFT JOIN cells s ON s.c = cells.c AND s.k = 0)
@@ -163,6 +182,8 @@ COHORT_RETENTION_SQL = with_clean(COHORT_CTE.replace("\n, ca", ", ca", 1) + _wid
     "round_even(customers / size * 10000, 0) / 10000 * 100", "WHERE size >= 5", "DOUBLE"))
 COHORT_REVENUE_SQL = with_clean(COHORT_CTE.replace("\n, ca", ", ca", 1) + _wide_sql(
     "round_even(mean_amount * 100, 0) / 100", "", "DOUBLE"))
+COHORT_REVENUE_PER_CUSTOMER_SQL = with_clean(COHORT_CTE.replace("\n, ca", ", ca", 1) + _wide_sql(
+    "round_even(mean_spend * 100, 0) / 100", "", "DOUBLE"))
 COHORT_SUITE_SQL = with_clean(COHORT_CTE.replace("\n, ca", ", ca", 1) + f"""
 SELECT {_label('c')} AS cohort_month, CAST(k AS INTEGER) AS cohort_index,
        CASE WHEN size >= 5 THEN customers END AS customers,

@@ -7,6 +7,8 @@ query starts from the raw export, so its work grows with the export.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from shopscope.operators import kpis as K
 from shopscope.operators import profiling as P
 from shopscope.operators import segments as G
 from shopscope.operators import views as V
+from shopscope.plans import jobs
+from shopscope.session import scratch_path
 from shopscope.sources import orders as S
 
 
@@ -126,6 +130,18 @@ def aov_by_category(spark, data_dir):
     return B.aov_by_category(_completed(spark, data_dir))
 
 
+def category_monthly_share(spark, data_dir):
+    return B.category_monthly_share(_completed(spark, data_dir))
+
+
+def delivery_rating_table(spark, data_dir):
+    return B.delivery_rating_table(_completed(spark, data_dir))
+
+
+def price_elasticity(spark, data_dir):
+    return B.price_elasticity(_completed(spark, data_dir))
+
+
 def orders_by_category(spark, data_dir):
     return B.orders_by_category(_clean(spark, data_dir))
 
@@ -188,8 +204,14 @@ def cohort_revenue(spark, data_dir):
     return H.cohort_revenue(_completed(spark, data_dir))
 
 
+def cohort_revenue_per_customer(spark, data_dir):
+    return H.cohort_revenue_per_customer(_completed(spark, data_dir))
+
+
 def cohort_suite(spark, data_dir):
-    return H.cohort_suite_cells(_completed(spark, data_dir))
+    """The cohort cells; the monthly churn is written beside them in a new folder under the checkpoint folder."""
+    out_dir = scratch_path(spark, f"cohort-suite-{uuid.uuid4().hex}")
+    return jobs.build_cohort_suite(spark, _completed(spark, data_dir), out_dir)[0]
 
 
 def monthly_churn(spark, data_dir):

@@ -29,3 +29,20 @@ def test_retention_month_zero_is_100(spark):
     completed = C.completed_orders(C.clean_orders(orders_from(spark, rows)))
     row = H.cohort_retention(completed).first()
     assert row.month_0 == 100.0 and row.month_1 == 33.33 and row.month_2 is None
+
+
+def test_orders_of_one_customer_are_joined_by_month_too(spark):
+    rows = [{"order_id": f"O{i}", "customer_id": "big", "order_date": f"2022-{i % 12 + 1:02d}-05"} for i in range(24)]
+    tagged = H.cohort_assign(C.completed_orders(C.clean_orders(orders_from(spark, rows))).hint("merge"))
+    assert sorted(r.cohort_index for r in tagged.collect()) == sorted(2 * list(range(12)))
+    plan = tagged._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Join Inner" in line and "customer_id" in line and "_m#" in line for line in plan.splitlines())
+
+
+def test_spend_per_customer_is_not_per_order(spark):
+    # Each order: 100 without discount or shipping.
+    flat = {"unit_price": "100", "quantity": "1", "discount_percent": "0", "shipping_cost": "0", "order_date": "2022-01-10"}
+    rows = [{**flat, "order_id": f"O{i}", "customer_id": c} for i, c in enumerate("aab")]
+    completed = C.completed_orders(C.clean_orders(orders_from(spark, rows)))
+    assert H.cohort_revenue_per_customer(completed).first().month_0 == 150.0
+    assert H.cohort_revenue(completed).first().month_0 == 100.0
