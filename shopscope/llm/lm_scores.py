@@ -4,10 +4,10 @@ A word is likely where other documents have it after the same word before; faili
 off to how common the word is, at a discount. A document's own pairs don't count as evidence for it, so
 text that resembles nothing else in the corpus scores low.
 
-The tables of pairs are partitioned by hash. Each document's distinct pairs are sent to their partitions,
-where the counts are summed, joined to the pairs and turned into log-probabilities; these go back to the
-document's block and are summed. Both ways the rows are packed: one row holds all pairs that a block of
-documents has in a partition. A common pair takes one entry for each document that has it.
+The tables of pairs are partitioned by hash. A block of documents sends each distinct pair it holds, with
+its count, to the pair's partition; there the counts of all blocks are summed and joined back to the pairs.
+The block then scores its documents with them. Rows are packed: one holds all pairs that a block has in a
+partition. A pair that every document has takes one entry for each block, not for each document.
 """
 
 from __future__ import annotations
@@ -25,11 +25,11 @@ from shopscope.llm.shared import pinned
 #: Words that have a number of their own; all others share number 0. Pairs of numbers fit in 32 bits.
 VOCABULARY = 65_535
 BACKOFF = 0.4
-#: Partitions of the pair tables, and words in a block of documents. A partition's pairs have to fit in
-#: a task's memory: 1,024 partitions do for some ten billion words.
-PARTITIONS, BLOCK_WORDS = 1024, 1_000_000
+#: Least number of partitions of the pair tables, words of the corpus that one of them may stand for (larger
+#: corpora get more partitions, so that each fits in a task's memory), and words in a block of documents.
+PARTITIONS, PART_WORDS, BLOCK_WORDS = 1024, 10_000_000, 1_000_000
 
-_PACKED = "part int, block long, docs binary, pairs binary, times binary, ids array<long>, sizes binary, first binary"
+_BLOCK = "ids array<long>, sizes binary, words binary"
 
 
 class Known(dict):
@@ -80,15 +80,33 @@ def _blocks(docs: Iterator[pa.RecordBatch], known: Known, size: int) -> Iterator
         yield ids, texts
 
 
-def score_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", vocabulary: int = VOCABULARY,
-                    backoff: float = BACKOFF, partitions: int = PARTITIONS, block_words: int = BLOCK_WORDS) -> DataFrame:
+def _document_pairs(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the number of each word pair in a block; no pair crosses from one document to the next."""
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    inside = doc[1:] == doc[:-1]
+    return doc[1:][inside], (words[:-1] << 16 | words[1:])[inside]
+
+
+def _by_part(pairs: np.ndarray, partitions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts distinct pairs by partition, and their partitions in that order."""
+    part = (pairs * 0x9E3779B1 & 0xFFFFFFFF) * partitions >> 32
+    order = np.argsort(part, kind="stable")
+    return order, part[order]
+
+
+def _binary(arrays: list[np.ndarray | None]) -> pa.Array:
+    return pa.array([None if a is None else a.tobytes() for a in arrays], pa.binary())
+
+
+def score_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", vocabulary: int = VOCABULARY, backoff: float = BACKOFF,
+                    partitions: int = PARTITIONS, part_words: int = PART_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words`` and ``log_prob``, the mean natural log score of its words.
 
     A word w after v scores c(v w) / c(v) if other documents hold the pair c(v w) > 0 times, and else
     ``backoff`` * c(w) / N; a first word scores c(w) / N. c(v), c(w) and N count the whole table. Words
-    outside the ``vocabulary`` most frequent ones count as one word; of equally frequent words all or none
-    are inside. Null and empty
-    texts have no words and a null score. Repeated rows each get a row and count as other documents.
+    outside the ``vocabulary`` most frequent ones (at most 65,535) count as one word; of equally frequent
+    words all or none are inside. Null and empty texts have no words and a null score. Repeated rows each
+    get a row and count as other documents. An empty table gives an empty result.
     """
     counts = pinned(count_words(docs, text))
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -97,58 +115,54 @@ def score_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     often = np.array([total - sum(r["n"] for r in top), *(r["n"] for r in top)], float)
     with np.errstate(divide="ignore"):
         log_often, log_total = np.log(often), np.log(max(total, 1))
+    partitions = max(partitions, total // part_words)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of (part, block) with a block's distinct pairs, and a row with what is known of its documents."""
+        """Rows with a block's distinct pairs in each partition, and one row with the block's documents."""
         for n, (ids, texts) in enumerate(_blocks(batches, known, block_words)):
             block = (TaskContext.get().partitionId() << 32) + n
-            sizes = np.array([len(t) for t in texts])
-            words = np.concatenate(texts)
-            doc = np.repeat(np.arange(len(texts)), sizes)
-            pair = (doc[1:] << 32 | words[:-1] << 16 | words[1:])[doc[1:] == doc[:-1]]
-            pair, times = np.unique(pair, return_counts=True)
-            part = ((pair & 0xFFFFFFFF) * 0x9E3779B1 & 0xFFFFFFFF) * partitions >> 32
-            order = np.argsort(part, kind="stable")
-            cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
-            rows = [(int(part[at[0]]), (pair[at] >> 32).astype(np.int32), (pair[at] & 0xFFFFFFFF).astype(np.uint32), times[at].astype(np.int32))
-                    for at in np.split(order, cuts[1:]) if len(at)]
-            first = np.zeros(len(texts))
-            first[sizes > 0] = log_often[words[(np.cumsum(sizes) - sizes)[sizes > 0]]] - log_total
+            sizes, words = np.array([len(t) for t in texts]), np.concatenate(texts)
+            pairs, times = np.unique(_document_pairs(words, sizes)[1], return_counts=True)
+            order, part = _by_part(pairs, partitions)
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            rows = len(starts)
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array([-1 - n, *(r[0] for r in rows)], pa.int32()), "block": [block] * (len(rows) + 1),
-                "docs": pa.array([None, *(r[1].tobytes() for r in rows)], pa.binary()), "pairs": pa.array([None, *(r[2].tobytes() for r in rows)], pa.binary()),
-                "times": pa.array([None, *(r[3].tobytes() for r in rows)], pa.binary()), "ids": pa.array([ids, *[None] * len(rows)], pa.list_(pa.int64())),
-                "sizes": pa.array([sizes.astype(np.int64).tobytes(), *[None] * len(rows)], pa.binary()), "first": pa.array([first.tobytes(), *[None] * len(rows)], pa.binary())})
+                # The block's own row is alone in its group.
+                "part": pa.array([-1 - block, *part[starts].tolist()], pa.int64()), "block": pa.array([block] * (rows + 1), pa.int64()),
+                "pairs": _binary([None, *np.split(pairs[order].astype(np.uint32), starts[1:])][:rows + 1]),
+                "times": _binary([None, *np.split(times[order].astype(np.int32), starts[1:])][:rows + 1]),
+                "ids": pa.array([ids, *[None] * rows], pa.list_(pa.int64())),
+                "sizes": _binary([sizes.astype(np.int64), *[None] * rows]), "words": _binary([words.astype(np.uint16), *[None] * rows])})
 
     def look_up(rows: pa.Table) -> pa.Table:
-        """Join the pairs of a part to their counts: the log-probabilities by block and document."""
+        """Count the pairs of a partition over all blocks, and give each block the counts of its own pairs."""
+        kept = rows.select(["part", "block", "ids", "sizes", "words"])
         if rows["part"][0].as_py() < 0:
-            return rows.select(["block", "docs", "ids", "sizes", "first"]).append_column("sums", pa.nulls(len(rows), pa.binary()))
-        docs, pairs, times = ([np.frombuffer(x, t) for x in rows[c].to_pylist()] for c, t in (("docs", np.int32), ("pairs", np.uint32), ("times", np.int32)))
-        pair, own = np.concatenate(pairs), np.concatenate(times)
-        _, at = np.unique(pair, return_inverse=True)
-        others = np.bincount(at, own)[at] - own
-        seen_before = np.log(np.maximum(others, 1)) - log_often[pair >> 16]
-        value = own * np.where(others > 0, seen_before, np.log(backoff) + log_often[pair & 0xFFFF] - log_total)
-        found, sums = [], []
-        for d, v in zip(docs, np.split(value, np.cumsum([len(p) for p in pairs])[:-1])):
-            starts = np.flatnonzero(np.diff(d, prepend=-1))
-            found.append(d[starts].tobytes())
-            sums.append(np.add.reduceat(v, starts).astype(np.float32).tobytes())
-        none = pa.nulls(len(rows), pa.binary())
-        return pa.table({"block": rows["block"], "docs": pa.array(found, pa.binary()), "ids": pa.nulls(len(rows), pa.list_(pa.int64())),
-                         "sizes": none, "first": none, "sums": pa.array(sums, pa.binary())})
+            return kept.append_column("counts", pa.nulls(len(rows), pa.binary()))
+        pairs, times = ([np.frombuffer(x, t) for x in rows[c].to_pylist()] for c, t in (("pairs", np.uint32), ("times", np.int32)))
+        _, at = np.unique(np.concatenate(pairs), return_inverse=True)
+        summed = np.bincount(at, np.concatenate(times))[at].astype(np.int64)
+        return kept.append_column("counts", _binary(np.split(summed, np.cumsum([len(p) for p in pairs])[:-1])))
 
     def add_up(rows: pa.Table) -> pa.Table:
         """The scores of a block's documents."""
-        about = next(r for r in rows.select(["ids", "sizes", "first"]).to_pylist() if r["ids"] is not None)
-        sizes, score = np.frombuffer(about["sizes"], np.int64), np.frombuffer(about["first"], float)
-        parts = [(np.frombuffer(d, np.int32), np.frombuffer(s, np.float32)) for d, s in zip(rows["docs"].to_pylist(), rows["sums"].to_pylist()) if s]
-        if parts:
-            score = score + np.bincount(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]).astype(float), len(score))
-        mean = pa.array(score / np.maximum(sizes, 1), pa.float64(), mask=sizes == 0)
-        return pa.table({"doc_id": pa.array(about["ids"], pa.int64()), "n_words": sizes, "log_prob": mean})
-
-    packed = docs.select(F.col(doc_id).cast("long"), text).mapInArrow(pack, _PACKED)
-    looked_up = packed.groupBy("part").applyInArrow(look_up, "block long, docs binary, ids array<long>, sizes binary, first binary, sums binary")
-    return looked_up.groupBy("block").applyInArrow(add_up, "doc_id long, n_words long, log_prob double")
+        rows = rows.sort_by("part")
+        ids, sizes, words = (rows[c][0].as_py() for c in ("ids", "sizes", "words"))
+        sizes, words = np.frombuffer(sizes, np.int64), np.frombuffer(words, np.uint16).astype(np.int64)
+        doc, pair = _document_pairs(words, sizes)
+        both, own = np.unique(doc << 32 | pair, return_counts=True)
+        doc, pair = both >> 32, both & 0xFFFFFFFF
+        distinct, at = np.unique(pair, return_inverse=True)
+        everywhere = np.zeros(len(distinct), np.int64)
+        everywhere[_by_part(distinct, partitions)[0]] = np.frombuffer(b"".join(rows["counts"].to_pylist()[1:]), np.int64)
+        others = everywhere[at] - own
+        after = np.log(np.maximum(others, 1)) - log_often[pair >> 16]
+        value = own * np.where(others > 0, after, np.log(backoff) + log_often[pair & 0xFFFF] - log_total)
+        score, has = np.bincount(doc, value, len(sizes)), sizes > 0
+        score[has] += log_often[words[(np.cumsum(sizes) - sizes)[has]]] - log_total
+        mean = pa.array(score / np.maximum(sizes, 1), pa.float64(), mask=~has)
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_words": sizes, "log_prob": mean})
+
+    packed = docs.select(F.col(doc_id).cast("long"), text).mapInArrow(pack, f"part long, block long, pairs binary, times binary, {_BLOCK}")
+    counted = packed.groupBy("part").applyInArrow(look_up, f"part long, block long, {_BLOCK}, counts binary")
+    return counted.groupBy("block").applyInArrow(add_up, "doc_id long, n_words long, log_prob double")

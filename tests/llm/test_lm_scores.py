@@ -35,6 +35,12 @@ def test_scores_match_brute_force(spark, data_root, vocabulary, block_words):
     assert [r["log_prob"] for r in found] == pytest.approx([e[1] for e in expected], rel=1e-5)
 
 
+def test_larger_corpora_get_more_partitions(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    few, many = (score_documents(docs, partitions=3, part_words=w).orderBy("doc_id").collect() for w in (10**9, 1000))
+    assert [r["log_prob"] for r in few] == pytest.approx([r["log_prob"] for r in many])
+
+
 def test_odd_rows(odd_docs):
     found = score_documents(odd_docs).collect()
     assert len(found) == odd_docs.count()
