@@ -4,7 +4,7 @@ The model is a byte-pair vocabulary with byte fallback. Its merges never cross f
 space after it, nor (in most vocabularies) from letters to punctuation, so a text is encoded chunk by
 chunk (spaces and what stands behind them), and a batch encodes each chunk that is new to it once:
 
-1. The new chunks are concatenated and their suffixes sorted, by as many characters as the
+1. The new chunks are concatenated (in blocks of bounded length) and their suffixes sorted, by as many characters as the
    longest piece has.
 2. Binary search finds the range of suffixes that start with each piece: all its occurrences.
 3. The occurrences are edges between text positions. Sorted by position, they form a table of the
@@ -34,7 +34,9 @@ NO_EDGE = np.iinfo(np.int32).max
 #: Chunks of more symbols are merged with a heap, which stays fast for runs without any space.
 LONG = 200
 #: Chunks whose ids a worker remembers between batches.
-KNOWN = 400_000
+KNOWN = 250_000
+#: Letters of new chunks that are indexed together. Their suffixes and edges take some 300 bytes a letter.
+AT_ONCE = 100_000
 _SPACE = "▁"
 _WORD = re.compile(" +[^ ]*| *[^ ]+")
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -231,8 +233,11 @@ class Encoder:
         counts = [len(w) for w in words]
         word = np.concatenate(words) if words else np.zeros(0, np.int64)
         if len(self.known) > old:
-            flat, starts = self.encode_chunks(list(islice(self.known, old, None)))
-            self.flat, self.starts = np.append(self.flat, flat), np.append(self.starts, self.starts[-1] + starts[1:])
+            new = list(islice(self.known, old, None))
+            part = np.cumsum([len(c) for c in new]) // AT_ONCE
+            for a, b in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(new)]):
+                flat, starts = self.encode_chunks(new[a:b])
+                self.flat, self.starts = np.append(self.flat, flat), np.append(self.starts, self.starts[-1] + starts[1:])
         flat, starts = self.flat, self.starts
         sizes = np.diff(starts)[word] if len(word) else word
         ends = np.cumsum(sizes)
