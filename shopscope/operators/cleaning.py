@@ -90,38 +90,52 @@ def dedup_raw(raw: DataFrame) -> DataFrame:
     return typed_orders(first_line_per_order(raw)).where(F.col("customer_id").isNotNull())
 
 
-def impute_orders(dedup: DataFrame) -> DataFrame:
+def fill_values(dedup: DataFrame) -> DataFrame:
+    """One row with the medians that fill gaps: ``ratings`` by category, ``rating`` and ``shipping_cost``.
+
+    The orders are read once and reduced to how often each rating of a category and each shipping cost
+    occurs; exact medians follow from these counts. ``rating`` is the median after the first fill, in
+    which missing ratings take the median of their category.
+    """
+    counts = dedup.groupingSets([["category", "rating"], ["shipping_cost"]], "category", "rating", "shipping_cost").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping("rating").alias("_ship"))
+    own = F.when((F.col("_ship") == 0) & F.col("category").isNotNull(),
+                 F.percentile("rating", F.lit(0.5), F.col("n")).over(Window.partitionBy("_ship", "category")))
+    by_category = F.when(F.col("_own").isNotNull(), F.struct("category", "_own"))
+    return counts.withColumn("_own", own).agg(
+        F.map_from_entries(F.collect_set(by_category)).alias("ratings"),
+        F.percentile(F.coalesce("rating", "_own"), F.lit(0.5), F.col("n")).alias("rating"),
+        F.percentile("shipping_cost", F.lit(0.5), F.col("n")).alias("shipping_cost"))
+
+
+def impute_orders(dedup: DataFrame, review_fill: str = REVIEW_FILL) -> DataFrame:
     """Fill missing rating, review, discount and shipping values.
 
     rating: the median of its category's ratings, then the median of the whole
-    filled column. review: fixed text. discount: 0. shipping: the median of all
-    present shipping costs. Medians are exact; rating and shipping have a small
-    domain of distinct values, which bounds the median buffers.
+    filled column. review: ``review_fill``. discount: 0. shipping: the median of all
+    present shipping costs. The medians are one scalar subquery, which Spark runs
+    once per query and leaves out where neither column is read.
     """
-    cat_median = (dedup.where(F.col("rating").isNotNull() & F.col("category").isNotNull())
-                  .groupBy("category").agg(F.median("rating").alias("_cat_rating")))
-    ship_median = dedup.agg(F.median("shipping_cost").alias("_ship"))
-    first_fill = (dedup.join(cat_median, "category", "left")
-                  .withColumn("_r1", F.coalesce(F.col("rating"), F.col("_cat_rating"))))
-    global_median = first_fill.agg(F.median("_r1").alias("_all_rating"))
-    filled = (first_fill.crossJoin(F.broadcast(global_median)).crossJoin(F.broadcast(ship_median))
-              .withColumn("rating", F.coalesce(F.col("_r1"), F.col("_all_rating")))
-              .withColumn("review_text", F.coalesce(F.col("review_text"), F.lit(REVIEW_FILL)))
-              .withColumn("discount_percent", F.coalesce(F.col("discount_percent"), F.lit(0.0)))
-              .withColumn("shipping_cost", F.coalesce(F.col("shipping_cost"), F.col("_ship"))))
-    return filled.select(*TYPED_COLUMNS)
+    medians = fill_values(dedup).select(F.struct("ratings", "rating", "shipping_cost")).scalar()
+    fill = F.col("_fill")
+    return dedup.withColumn("_fill", medians).withColumns({
+        "rating": F.coalesce(F.col("rating"), fill["ratings"][F.col("category")], fill["rating"]),
+        "review_text": F.coalesce(F.col("review_text"), F.lit(review_fill)),
+        "discount_percent": F.coalesce(F.col("discount_percent"), F.lit(0.0)),
+        "shipping_cost": F.coalesce(F.col("shipping_cost"), fill["shipping_cost"]),
+    }).select(*TYPED_COLUMNS)
 
 
-def in_range() -> F.Column:
-    """The accepted ranges of price, quantity and discount; a null price fails."""
-    return ((F.col("unit_price") > MIN_PRICE) & (F.col("unit_price") < MAX_PRICE)
-            & (F.col("quantity") >= MIN_QUANTITY) & (F.col("quantity") <= MAX_QUANTITY)
-            & (F.col("discount_percent") >= MIN_DISCOUNT) & (F.col("discount_percent") <= MAX_DISCOUNT))
+def in_range(price: tuple[float, float] = (MIN_PRICE, MAX_PRICE), quantity: tuple[int, int] = (MIN_QUANTITY, MAX_QUANTITY),
+             discount: tuple[float, float] = (MIN_DISCOUNT, MAX_DISCOUNT)) -> F.Column:
+    """The accepted ranges: price between its bounds, quantity and discount from the first to the last; a null price fails."""
+    return ((F.col("unit_price") > price[0]) & (F.col("unit_price") < price[1])
+            & F.col("quantity").between(*quantity) & F.col("discount_percent").between(*discount))
 
 
-def filter_outliers(imputed: DataFrame) -> DataFrame:
-    """Keep rows whose price, quantity and discount are in range; kept rows are unchanged."""
-    return imputed.where(F.coalesce(in_range(), F.lit(False)))
+def filter_outliers(imputed: DataFrame, **ranges: tuple) -> DataFrame:
+    """Keep rows whose price, quantity and discount are in range (see :func:`in_range`); kept rows are unchanged."""
+    return imputed.where(F.coalesce(in_range(**ranges), F.lit(False)))
 
 
 def add_derived_columns(df: DataFrame) -> DataFrame:
@@ -146,9 +160,12 @@ def add_derived_columns(df: DataFrame) -> DataFrame:
     ).select(*CLEAN_COLUMNS)
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """Raw export to the 39-column clean order table, one row per order id."""
-    return dedup_raw(raw).transform(impute_orders).transform(filter_outliers).transform(add_derived_columns)
+def clean_orders(raw: DataFrame, review_fill: str = REVIEW_FILL, **ranges: tuple) -> DataFrame:
+    """Raw export to the 39-column clean order table, one row per order id.
+
+    ``ranges`` replaces the accepted ``price``, ``quantity`` or ``discount``, each a pair of bounds.
+    """
+    return add_derived_columns(filter_outliers(impute_orders(dedup_raw(raw), review_fill), **ranges))
 
 
 def completed_orders(clean: DataFrame) -> DataFrame:

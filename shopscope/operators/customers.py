@@ -107,6 +107,16 @@ def customer_demographics(clean: DataFrame, rollup: DataFrame | None = None) ->
     return r.select("customer_id", *[F.col(f"demo.{c}").alias(c) for c in DEMOGRAPHICS])
 
 
+def customer_profile(clean: DataFrame) -> DataFrame:
+    """Spend metrics, lifetime value and attributes of customers with a completed order.
+
+    These need no ranks, so building the table starts no job and it is read off one aggregate.
+    """
+    rollup = customer_rollup(clean, persist=False)
+    clv = customer_clv(clean, rollup).select("customer_id", "clv")
+    return customer_metrics(clean, rollup).join(clv, "customer_id").join(customer_demographics(clean, rollup), "customer_id")
+
+
 def customer_order_gaps(clean: DataFrame) -> DataFrame:
     """Mean whole-day gap between consecutive distinct order times per customer (1 dp).
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscope.functions.expressions import (
-    cents, epoch_micros, mean_money, month_index, pct_change, rnd, sum_money_or_zero,
+    cents, epoch_micros, mean_money, month_index, pct_change, rnd,
 )
 from shopscope.functions.quantiles import percentile_row
 from shopscope.operators.cleaning import with_clean
@@ -60,31 +60,29 @@ def mom_and_retention(completed: DataFrame) -> DataFrame:
          .otherwise(F.lit(0.0)).alias("retention_rate_pct"))
 
 
-def repeat_revenue_pct(clean: DataFrame) -> DataFrame:
-    """One row: share of completed revenue from customers with more than one order of any status."""
-    per_customer = clean.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n_all"),
-        F.sum(F.when(_done(), cents("total_amount"))).alias("c"))
-    agg = per_customer.agg(F.sum(F.when(F.col("n_all") > 1, F.col("c"))).alias("rep"), F.sum("c").alias("tot"))
-    return agg.select(F.when(F.coalesce(F.col("tot"), F.lit(0)) == 0, F.lit(0.0))
-                      .otherwise(rnd(F.coalesce(F.col("rep"), F.lit(0)) / F.col("tot") * F.lit(100.0), 2))
-                      .alias("repeat_revenue_pct"))
-
-
 def headline_kpis(clean: DataFrame) -> DataFrame:
-    """One row of the ten headline KPIs."""
-    done_amount = F.when(_done(), F.col("total_amount"))
+    """One row of the ten headline KPIs.
+
+    Clean orders are unique by ``order_id`` and have a customer, so one aggregate per customer gives the
+    counts of both, the sums and the revenue of customers with more than one order of any status.
+    """
     done_rating = F.when(_done(), F.col("rating"))
-    base = clean.agg(
-        sum_money_or_zero(done_amount).alias("total_revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("total_customers"),
-        rnd(mean_money(done_amount), 2).alias("avg_order_value"),
-        rnd(F.avg(done_rating), 2).alias("avg_rating"),
-        rnd(F.avg(F.col("is_returned").cast("double")) * F.lit(100.0), 2).alias("return_rate_pct"),
-        rnd((F.avg(done_rating) - F.lit(1.0)) / F.lit(4.0) * F.lit(100.0), 1).alias("net_promoter_score"))
-    completed = clean.where(_done())
-    out = base.crossJoin(repeat_revenue_pct(clean)).crossJoin(mom_and_retention(completed))
+    per_customer = clean.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_returned")).alias("returned"),
+        F.sum(F.when(_done(), cents("total_amount"))).alias("c"), F.count(F.when(_done(), F.col("total_amount"))).alias("amounts"),
+        F.sum(done_rating).alias("rating"), F.count(done_rating).alias("ratings"))
+    sums = per_customer.agg(
+        F.count(F.lit(1)).alias("total_customers"), F.sum(F.when(F.col("n") > 1, F.col("c"))).alias("repeat"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "returned", "c", "amounts", "rating", "ratings")])
+    mean_rating = F.try_divide("rating", "ratings")
+    base = sums.select(
+        (F.col("c") / F.lit(100.0)).alias("total_revenue"), F.col("n").alias("total_orders"), "total_customers",
+        rnd(F.try_divide("c", "amounts") / F.lit(100.0), 2).alias("avg_order_value"),
+        rnd(mean_rating, 2).alias("avg_rating"),
+        rnd(F.try_divide("returned", "n") * F.lit(100.0), 2).alias("return_rate_pct"),
+        rnd((mean_rating - F.lit(1.0)) / F.lit(4.0) * F.lit(100.0), 1).alias("net_promoter_score"),
+        F.coalesce(rnd(F.try_divide(F.coalesce("repeat", F.lit(0)), F.col("c")) * F.lit(100.0), 2), F.lit(0.0)).alias("repeat_revenue_pct"))
+    out = base.crossJoin(mom_and_retention(clean.where(_done())))
     return out.select("total_revenue", "total_orders", "total_customers", "avg_order_value", "avg_rating",
                       "return_rate_pct", "net_promoter_score", "repeat_revenue_pct", "mom_revenue_growth",
                       "retention_rate_pct")

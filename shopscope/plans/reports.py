@@ -287,15 +287,15 @@ def rfm_segment_shares(spark, data_dir):
 
 
 def standardize_features(spark, data_dir):
-    return G.standardize_features(_features(spark, data_dir))
+    return G.standardize_features(U.customer_profile(_clean(spark, data_dir)))
 
 
 def kmeans_elbow(spark, data_dir):
-    return G.kmeans_elbow(G.standardize_features(_features(spark, data_dir)))
+    return G.kmeans_elbow(G.standardize_features(U.customer_profile(_clean(spark, data_dir))))
 
 
 def pca_projection(spark, data_dir):
-    return G.pca_projection(G.standardize_features(_features(spark, data_dir)))
+    return G.pca_projection(G.standardize_features(U.customer_profile(_clean(spark, data_dir))))
 
 
 def segment_customers(spark, data_dir):
@@ -325,16 +325,16 @@ def top_customers(spark, data_dir):
 
 
 def customer_value_points(spark, data_dir):
-    return G.customer_value_points(_features(spark, data_dir))
+    return G.customer_value_points(U.customer_profile(_clean(spark, data_dir)))
 
 
 def customer_gender_counts(spark, data_dir):
-    return G.customer_gender_counts(_features(spark, data_dir))
+    return G.customer_gender_counts(U.customer_profile(_clean(spark, data_dir)))
 
 
 def customer_summary(spark, data_dir):
     clean = _clean(spark, data_dir)
-    return K.customer_summary(U.customer_features(clean), clean)
+    return K.customer_summary(U.customer_profile(clean), clean)
 
 
 def insight_report(spark, data_dir):

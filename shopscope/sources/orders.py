@@ -37,20 +37,19 @@ def read_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV export read as text, with ``line_no`` from the file order.
+    """A headered CSV export read as text, with an increasing ``line_no``.
 
-    Every column stays a string; typing is the cleaner's job. The line number
-    orders lines by (file, block, position), which keeps file order across
-    splits.
+    Every column stays a string; typing is the cleaner's job. Quoted values may hold line breaks, so
+    one task reads each file: deliver a large export as many files. Lines are numbered by file name
+    and place in the file, without a shuffle; numbers are unique and have gaps between files.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
            .option("inferSchema", False).csv(path))
-    order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
-                     F.monotonically_increasing_id())
-    ranked = raw.select("*", order.alias("_order"))
-    from shopscope.functions.quantiles import ordinal_rank
-    ranked = ordinal_rank(ranked, [], ["_order"], name=SEQ)
-    return ranked.drop("_order")
+    listed = spark.read.format("binaryFile").load(path).select("_metadata.file_path").collect()
+    files = F.lit(sorted(r["file_path"] for r in listed))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    number = F.shiftleft(F.array_position(files, F.col("_metadata.file_path")) - 1, 33) + place + 1
+    return raw.select(number.alias(SEQ), "*")
 
 
 def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:

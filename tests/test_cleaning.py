@@ -65,6 +65,13 @@ def test_shipping_and_discount_fills(spark):
     assert imputed["S3"].shipping_cost == 20.0 and imputed["S3"].discount_percent == 0.0
 
 
+def test_ranges_and_review_text_are_arguments(spark):
+    raw = orders_from(spark, [{"order_id": "A", "quantity": "60", "review_text": None}, {"order_id": "B", "unit_price": "9000"},
+                              {"order_id": "C", "discount_percent": "70"}])
+    clean = by_id(C.clean_orders(raw, review_fill="-", price=(0, 8000), quantity=(1, 60), discount=(0, 60)))
+    assert list(clean) == ["A"] and clean["A"].review_text == "-"
+
+
 def test_completed_is_exact(spark):
     raw = orders_from(spark, [{"order_id": "1", "order_status": "Completed"},
                               {"order_id": "2", "order_status": "completed"},

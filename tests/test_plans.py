@@ -17,6 +17,12 @@ def test_no_python_udf_in_query_plans(spark, small_dir):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
+def test_cleaning_reads_the_export_twice_and_never_shuffles_by_category(spark, small_dir):
+    plan = _plan(reports.clean_orders(spark, small_dir))
+    assert plan.count("FileScan parquet") == 2
+    assert "Join" not in plan
+
+
 def test_scan_prunes_columns(spark, small_dir):
     plan = _plan(reports.top_brands(spark, small_dir))
     assert "PushedFilters: [IsNotNull(order_id)]" in plan

@@ -23,3 +23,17 @@ def test_csv_export_keeps_file_order_and_text(spark):
     assert [r.review_text for r in rows] == [f"line {i}, with a comma" for i in range(30)]
     assert all(t == "string" for c, t in df.dtypes if c != "line_no")
     assert C.clean_orders(df).count() == 30
+
+
+def test_csv_export_of_several_files_with_quoted_line_breaks(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    for name, rows in (("b", 400), ("a", 3)):
+        with open(os.path.join(folder, f"{name}.csv"), "w", newline="", encoding="utf-8") as fh:
+            writer = csv.writer(fh)
+            writer.writerow(REQUIRED_COLUMNS)
+            for i in range(rows):
+                row = dict(BASE, order_id=f"{name}{i:03d}", review_text='two\nlines, "quoted"')
+                writer.writerow([row[c] for c in REQUIRED_COLUMNS])
+    found = S.read_export_csv(spark, folder).orderBy("line_no").collect()
+    assert [r.order_id for r in found] == [f"a{i:03d}" for i in range(3)] + [f"b{i:03d}" for i in range(400)]
+    assert len({r.line_no for r in found}) == 403 and {r.review_text for r in found} == {'two\nlines, "quoted"'}
