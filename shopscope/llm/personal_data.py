@@ -137,10 +137,15 @@ def disguised(text: str) -> list[tuple[str, int, int]]:
 
 
 def personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
-    """(kind, start, end, disguised) by kind and start. A disguised span never overlaps a plain one."""
+    """(kind, start, end, disguised) by kind and start.
+
+    A disguised span may overlap plain ones: of an address with one look-alike letter, the rest can be a
+    plain address too. Only spans that are plain as a whole aren't repeated.
+    """
     text = text or ""
     plain = identifiers(text)
-    hidden = [h for h in disguised(text) if all(h[2] <= a or b <= h[1] for _, a, b in plain)]
+    known = set(plain)
+    hidden = [h for h in disguised(text) if h not in known]
     return sorted([(*s, False) for s in plain] + [(*s, True) for s in hidden], key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

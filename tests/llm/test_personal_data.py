@@ -57,6 +57,14 @@ def test_disguises_map_back_to_the_source():
         assert (kind, source) in found, (text, found)
 
 
+def test_disguised_addresses_are_whole_beside_their_plain_fragments():
+    # Made-up addresses with one Cyrillic letter each.
+    for text, fragment in (("jаne.roe@example.com", "ne.roe@example.com"), ("jane@example.cоm", "jane@example.c")):
+        found = [(k, text[a:b], hidden) for k, a, b, hidden in personal_data(text)]
+        assert sorted(found) == sorted([("email", fragment, False), ("email", text, True)])
+    assert personal_data("а jane@example.com") == [("email", 2, 18, False)]
+
+
 def test_prose_has_no_disguised_identifiers():
     for text in ("Meet me at the corner. The red dot on the map is one of two or three places at most.", "one two, three", "at dot at dot"):
         assert personal_data(text) == []
