@@ -20,6 +20,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 # Latin letters and their look-alikes in the Cyrillic and Greek alphabets.
 LOOKALIKES = {"а": "a", "с": "c", "е": "e", "о": "o", "р": "p", "х": "x", "у": "y", "і": "i", "ѕ": "s", "ј": "j", "ο": "o", "ν": "v", "α": "a", "ι": "i"}
+LOOKALIKES |= dict(zip("АВСЕНІЈКМОРЅТХУ", "ABCEHIJKMOPSTXY")) | dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX"))
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -30,9 +31,11 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _GLYPH = re.compile("[" + "".join(LOOKALIKES) + "！-～٠-٩۰-۹०-९​-‍⁠﻿­]")
-_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_SPELLED = re.compile(rf"\b{_WORD}(?:[ ,-]+{_WORD}){{3,}}\b", re.I)
-_SPELLED_START = re.compile(rf"{_WORD}[ ,-]+{_WORD}", re.I)
+_WORD = "(?<![a-z])(?:" + "|".join(DIGIT_WORDS) + ")(?![a-z])"
+# A spelled digit, with what parts it from the next one; in the second pattern, also from figures on either side.
+_SPELLED = re.compile(rf"{_WORD}(?:[ ,-]++(?={_WORD}))?", re.I)
+_SPELLED_AMID = re.compile(rf"(?:(?<=[0-9])[ ,-]++)?{_WORD}(?:[ ,-]++(?=[0-9]|{_WORD}))?", re.I)
+_MIXED = re.compile(rf"[0-9][ ,-]++{_WORD}|{_WORD}[ ,-]++[0-9]", re.I)
 _DISGUISE = re.compile(
     r"[ ]?[\[({<][ ]?(?P<at>at)[ ]?[\])}>][ ]?|[ ]?[\[({<][ ]?dot[ ]?[\])}>][ ]?"
     r"|(?<=[a-z0-9])[ ](?P<bare>at)[ ](?=[a-z0-9-]+(?:[ ]dot[ ][a-z0-9-]+)+)|(?<=[a-z0-9])[ ]dot[ ](?=[a-z0-9])", re.I)
@@ -113,27 +116,33 @@ def _plain_sign(m: re.Match) -> str:
 
 
 def disguised(text: str) -> list[tuple[str, int, int]]:
-    """Identifiers that appear only after normalisation, as spans of ``text``."""
-    steps: list[Rewritten] = []
-    now = text
+    """Identifiers that appear only after normalisation, as spans of ``text``.
+
+    Spelled digits are read in each way that makes sense: as words, as digits, and as digits that continue
+    the figures beside them. The identifiers' patterns tell which reading holds.
+    """
+    first: list[Rewritten] = []
+    plain = text
     if not text.isascii() and _GLYPH.search(text):
-        steps.append(Rewritten(now, _GLYPH, _plain_glyph))
-        now = steps[-1].text
-    low = now.lower()
-    if _SPELLED_START.search(low):
-        steps.append(Rewritten(now, _SPELLED, _plain_digits))
-        now = steps[-1].text
-    if "dot" in low or any(b + "at" in low or b + " at" in low for b in "[({<"):
-        steps.append(Rewritten(now, _DISGUISE, _plain_sign))
-        now = steps[-1].text
-    if now == text:
-        return []
-    found = []
-    for kind, start, end in identifiers(now):
-        for step in reversed(steps):
-            start, end = step.source(start, end)
-        found.append((kind, start, end))
-    return found
+        first.append(Rewritten(text, _GLYPH, _plain_glyph))
+        plain = first[-1].text
+    low = plain.lower()
+    signs = "dot" in low or any(b + "at" in low or b + " at" in low for b in "[({<")
+    readings: list[re.Pattern | None] = [None]
+    if _SPELLED.search(low):
+        readings += [_SPELLED, _SPELLED_AMID] if _MIXED.search(low) else [_SPELLED]
+    found: dict[tuple[str, int, int], None] = {}
+    for spelled in readings:
+        steps, now = [*first], plain
+        for pattern, write in ((spelled, _plain_digits), (_DISGUISE if signs else None, _plain_sign)):
+            if pattern:
+                steps.append(Rewritten(now, pattern, write))
+                now = steps[-1].text
+        for kind, start, end in identifiers(now) if now != text else ():
+            for step in reversed(steps):
+                start, end = step.source(start, end)
+            found[kind, start, end] = None
+    return list(found)
 
 
 def personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:

@@ -50,6 +50,13 @@ def test_disguises_map_back_to_the_source():
         "зна jаne@exаmple.com": ("email", "jаne@exаmple.com"),  # Cyrillic letters among Latin ones
         "call +1 five five five two four eight five nine nine, ok": ("phone", "+1 five five five two four eight five nine nine"),
         "ip １０.０.０.１ here": ("ip", "１０.０.０.１"),
+        "at one nine two dot one six eight dot zero dot one, port two": ("ip", "one nine two dot one six eight dot zero dot one"),
+        "room 3 one nine two dot 168 dot zero dot 1": ("ip", "one nine two dot 168 dot zero dot 1"),
+        "1 nine two (dot) 168 (dot) 0 (dot) one": ("ip", "1 nine two (dot) 168 (dot) 0 (dot) one"),
+        "call +1 nine eight eight 555 2485 now": ("phone", "+1 nine eight eight 555 2485"),
+        "card ４337 1665 9846 4399 one time": ("card", "４337 1665 9846 4399"),
+        "to JANE@ЕХАМРLЕ.COM or": ("email", "JANE@ЕХАМРLЕ.COM"),  # Cyrillic capitals
+        "to ΖΟΕ@EXAMPLE.COM or": ("email", "ΖΟΕ@EXAMPLE.COM"),  # Greek capitals
         "ca​rd 4337​1665​98464399 end": ("card", "4337​1665​98464399"),
     }
     for text, (kind, source) in cases.items():
