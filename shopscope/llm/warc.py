@@ -68,6 +68,11 @@ def parse_headers(head: bytes) -> tuple[dict[str, str], int]:
     return {name.lower(): value.strip() for name, _, value in fields}, end + 4
 
 
+def _headers(start: bytes, whole: callable, at: int = 0) -> tuple[dict[str, str], int]:
+    """The headers from ``at`` on. The whole record is read only if its first bytes don't hold them all."""
+    return parse_headers((start if b"\r\n\r\n" in start[at:] else whole())[at:])
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
@@ -83,6 +88,8 @@ def _records(stream: pa.NativeFile) -> Iterator[tuple[bytes, callable]]:
             if not start:
                 return
             at = min(size, stream.tell()) - len(start)
+            while b"\r\n\r\n" not in start and (more := stream.read(len(start))):
+                start += more
             headers, block = parse_headers(start)
             length = block + int(headers["content-length"])
 
@@ -157,7 +164,7 @@ class WarcReader(DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
     def _row(self, start: bytes, whole: callable) -> dict | None:
-        headers, block = parse_headers(start)
+        headers, block = _headers(start, whole)
         row = {c: headers.get(h) for c, h in HEADERS.items()}
         row |= {c: row[c] and row[c].strip("<>") for c in ("record_id", "refers_to")}
         row["payload_digest"] = row["payload_digest"] and row["payload_digest"].rpartition(":")[2]
@@ -165,7 +172,7 @@ class WarcReader(DataSourceReader):
             return None
         http = headers.get("content-type", "").startswith("application/http")
         if "payload_bytes" in self.schema.names:
-            inner, at = parse_headers(start[block:]) if http else ({}, 0)
+            inner, at = _headers(start, whole, block) if http else ({}, 0)
             row["payload_bytes"] = int(inner.get("content-length", int(headers["content-length"]) - at))
         if "payload" in self.schema.names and row["record_type"] != "revisit":
             body = whole()[block:block + int(headers["content-length"])]

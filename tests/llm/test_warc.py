@@ -49,6 +49,20 @@ def test_reads_archives_of_other_writers(spark, tmp_path):
     assert [r["payload_bytes"] for r in found] == [len(b) for b in bodies] * 2
 
 
+def test_headers_of_any_length(spark, tmp_path):
+    noise = "".join(hashlib.sha256(bytes([i % 256, i // 256])).hexdigest() for i in range(4000))
+    urls = ["data:," + noise[:n] for n in (65_200, 65_300, 65_400, 65_500, 256_000)]
+    pages = spark.createDataFrame([(i, u, f"page {i}") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    warc.write_archive(warc.records(pages), f"file://{tmp_path}/packed")
+    (tmp_path / "plain").mkdir()
+    date = "2024-01-01T00:00:00Z"
+    rows = [{"record_id": f"urn:page:{i}", "record_type": "response", "target_uri": u, "payload_digest": "", "payload_bytes": 6, "payload": f"page {i}".encode()} for i, u in enumerate(urls)]
+    (tmp_path / "plain/a.warc").write_bytes(b"".join(warc.format_record(r, date) for r in rows))
+    for folder in ("packed", "plain"):
+        found = warc.read_archive(spark, f"file://{tmp_path}/{folder}").orderBy("record_id").collect()
+        assert [(r["target_uri"], r["payload_bytes"], bytes(r["payload"])) for r in found] == [(u, 6, f"page {i}".encode()) for i, u in enumerate(urls)]
+
+
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archive(warc.records(pages), f"file://{tmp_path}/none")
