@@ -6,11 +6,13 @@ that are easy to compare between runs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shopscope.llm import exact_dedup, lm_scores, mixing, personal_data, pieces, secrets, simhash, toxicity, vector_search, warc
+from shopscope.llm import exact_dedup, lm_scores, mixing, personal_data, pieces, secrets, sharding, simhash, toxicity, vector_search, warc
+from shopscope.session import scratch_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,3 +118,18 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document's words are, given the word pairs of all other documents."""
     return lm_scores.score_documents(table(spark, data_dir, "documents"))
+
+
+def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document lies after shuffling all into 24 shards, and where with one shard more.
+
+    The shards stay in a new folder under the cluster's shared checkpoint folder; sizes and checksums
+    are computed from the texts read back.
+    """
+    docs = table(spark, data_dir, "documents")
+    folder = scratch_path(spark, f"shards-{uuid.uuid4().hex}")
+    sharding.write_shards(docs, folder, shards=24)
+    text, doc_id = F.col("record.text"), F.col("record.doc_id")
+    return sharding.read_shards(spark, folder, docs.schema).select(
+        doc_id.alias("doc_id"), sharding.record_bytes(text).alias("size"), F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), sharding.shard_of(doc_id, 25).alias("grown_shard"))
