@@ -11,7 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shopscope.llm import exact_dedup, lm_scores, mixing, personal_data, pieces, secrets, sharding, simhash, toxicity, vector_search, warc
+from shopscope.llm import exact_dedup, lm_scores, mixing, personal_data, pieces, secrets, sharding, simhash, toxicity, vector_codes, vector_search, warc
+from shopscope.llm.shared import attach_groups, pinned
 from shopscope.session import scratch_path
 
 
@@ -133,3 +134,16 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.read_shards(spark, folder, docs.schema).select(
         doc_id.alias("doc_id"), sharding.record_bytes(text).alias("size"), F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), sharding.shard_of(doc_id, 25).alias("grown_shard"))
+
+
+def vector_code_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's four-byte code, what the code loses, the loss of its label's vectors together, and a digest of the codebooks."""
+    found, codebooks = vector_codes.compress_vectors(table(spark, data_dir, "embeddings"), ["vec_id", "label"])
+    numbers = ",".join(str(n) for book in codebooks for n in book.ravel())
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    # A null label gets a key of its own, so that null labels are summed together.
+    label = F.coalesce(F.concat(F.lit("="), F.col("kept.label").cast("string")), F.lit("none"))
+    coded = pinned(found.select(F.col("kept.vec_id").alias("vec_id"), code.alias("code"), "error", label.alias("_label")))
+    by_label = pinned(coded.groupBy("_label").agg(F.sum("error").alias("label_error"), F.count("*").alias("_n")))
+    joined = attach_groups(coded, by_label, "_label", "_n", F.coalesce(F.col("vec_id"), F.lit(0)).cast("string"))
+    return joined.select("vec_id", "code", "error", "label_error", F.sha2(F.lit(numbers).cast("binary"), 256).alias("codebooks_sha256"))
