@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopscope.operators import approx as A
+from shopscope.operators import baskets as Q
 from shopscope.operators import breakdowns as B
 from shopscope.operators import cleaning as C
 from shopscope.operators import cohorts as H
@@ -419,3 +420,16 @@ def approx_clv_threshold(spark, data_dir):
 
 def approx_money_quartiles(spark, data_dir):
     return A.approx_money_quartiles(_clean(spark, data_dir))
+
+
+# Baskets
+def basket_pairs(spark, data_dir):
+    return Q.basket_pairs(S.read_order_items(spark, data_dir))
+
+
+def recommend_products(spark, data_dir):
+    """Recommendations from a stored pair table, which is read for short and for whole partner lists."""
+    items = S.read_order_items(spark, data_dir)
+    folder = scratch_path(spark, f"basket-pairs-{uuid.uuid4().hex}")
+    S.write_parquet(Q.basket_pairs(items), folder)
+    return Q.recommend_products(_completed(spark, data_dir), items, spark.read.parquet(folder))

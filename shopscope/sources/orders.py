@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopscope.schema import REQUIRED_COLUMNS, SEQ
@@ -12,6 +12,8 @@ from shopscope.schema import REQUIRED_COLUMNS, SEQ
 EXPORT_TABLE = "order_export"
 VIEWS_TABLE = "saved_views"
 PLAYBOOK_TABLE = "segment_playbook"
+ITEMS_TABLE = "order_items"
+CONTACTS_TABLE = "campaign_contacts"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,20 +38,33 @@ def read_playbook(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PLAYBOOK_TABLE)
 
 
+def read_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products of each order's basket."""
+    return read_table(spark, data_dir, ITEMS_TABLE)
+
+
+def read_campaign_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each message of a campaign to a customer."""
+    return read_table(spark, data_dir, CONTACTS_TABLE)
+
+
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV export read as text, with an increasing ``line_no``.
+    """A headered CSV export read as text, with its records numbered 1..n in ``line_no``.
 
-    Every column stays a string; typing is the cleaner's job. Quoted values may hold line breaks, so
-    one task reads each file: deliver a large export as many files. Lines are numbered by file name
-    and place in the file, without a shuffle; numbers are unique and have gaps between files.
+    Records count in the order of the files' names and their place in the file. Every column stays a string,
+    exactly as written; an empty field is null, quoted or not. Quoted values may hold line breaks, so one task reads each
+    file: deliver a large export as many files. Raises if a required column is absent.
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
            .option("inferSchema", False).csv(path))
-    listed = spark.read.format("binaryFile").load(path).select("_metadata.file_path").collect()
-    files = F.lit(sorted(r["file_path"] for r in listed))
-    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    number = F.shiftleft(F.array_position(files, F.col("_metadata.file_path")) - 1, 33) + place + 1
-    return raw.select(number.alias(SEQ), "*")
+    fields = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in REQUIRED_COLUMNS]
+    records = require_columns(raw).select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_place"), *fields)
+    # A file is read in one go, so the places of its records follow on each other. One row for each file.
+    files = records.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_start"))
+    numbered = records.join(F.broadcast(starts), "_file")
+    return numbered.select((F.col("_place") + F.col("_start")).alias(SEQ), *REQUIRED_COLUMNS)
 
 
 def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["order_export", "saved_views", "segment_playbook"]
+TABLES = ["order_export", "order_items", "campaign_contacts", "saved_views", "segment_playbook"]
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
