@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscope.functions.expressions import cents, mean_money, rnd, safe_ratio_pct
-from shopscope.functions.quantiles import ordinal_rank
 from shopscope.operators.cleaning import with_clean
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -47,7 +46,8 @@ def top_categories(completed: DataFrame) -> DataFrame:
     """Every category by completed revenue, ranked, with its share of the total in percent."""
     rev = revenue_by(completed, ["category"])
     total = rev.agg(F.sum("revenue_cents").alias("_total"))
-    ranked = ordinal_rank(rev.withColumn("_neg", -F.col("revenue_cents")), [], ["_neg", "category"])
+    # One row per category.
+    ranked = rev.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("revenue_cents"), "category")))
     return (ranked.crossJoin(F.broadcast(total))
             .select(F.col("rank").cast("int").alias("rank"), "category", "revenue",
                     rnd(F.col("revenue_cents") / F.col("_total") * F.lit(100.0), 2).alias("share_pct")))

@@ -154,22 +154,24 @@ def rfm_values(completed: DataFrame, rollup: DataFrame | None = None) -> DataFra
 
 
 def quantile_scores(values: DataFrame, measures: list[str], key: str = "customer_id",
-                    bins: int = SCORE_BINS) -> DataFrame:
-    """Ascending 1..bins quantile score of each measure, one column ``<measure>_score``.
+                    bins: int = SCORE_BINS, by: list[str] | None = None) -> DataFrame:
+    """Ascending 1..bins quantile score of each measure, one column ``<measure>_score``, within each group of ``by``.
 
     With bins+1 interpolated edges all distinct, the score is 1 + the number
     of inner edges strictly below the value. If any edges coincide, the whole
     measure falls back to ranks by (value, key): max(1, ceil((r-1)*bins/(n-1))).
     Ranks come from a range-partitioned prefix count, never a global window.
     """
-    long = values.select(key, F.explode(F.array(*[
+    by = list(by or [])
+    group = [*by, "measure"]
+    long = values.select(*by, key, F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])).alias("s")
-    ).select(key, "s.*")
+    ).select(*by, key, "s.*")
     qs = [i / bins for i in range(bins + 1)]
-    ranked, counts = ordinal_rank(long, ["measure"], ["v", key], name="_r", totals=True)
-    edge_row = interpolated_at_ranks(ranked, counts, "_r", "v", qs, ["measure"])
-    # One row per measure.
-    scored = ranked.join(F.broadcast(edge_row), "measure", "inner")
+    ranked, counts = ordinal_rank(long, group, ["v", key], name="_r", totals=True)
+    edge_row = interpolated_at_ranks(ranked, counts, "_r", "v", qs, group)
+    # One row per measure and group.
+    scored = ranked.join(F.broadcast(edge_row), group, "inner")
     distinct = None
     for i in range(bins):
         cond = F.col(f"_e{i}") < F.col(f"_e{i + 1}")
@@ -180,8 +182,8 @@ def quantile_scores(values: DataFrame, measures: list[str], key: str = "customer
     by_rank = F.when(F.col("_n") <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), F.ceil(
         (F.col("_r") - 1) * F.lit(bins) / (F.col("_n") - 1)).cast("int")))
     score = F.when(distinct, by_value).otherwise(by_rank).cast("int")
-    long_scores = scored.select(key, "measure", score.alias("score"))
-    return long_scores.groupBy(key).agg(*[
+    long_scores = scored.select(*by, key, "measure", score.alias("score"))
+    return long_scores.groupBy(*by, key).agg(*[
         F.max(F.when(F.col("measure") == m, F.col("score"))).alias(f"{m}_score") for m in measures])
 
 
@@ -190,17 +192,36 @@ def rfm_scores(completed: DataFrame, rollup: DataFrame | None = None) -> DataFra
     vals = rfm_values(completed, rollup)
     if rollup is None:
         vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
-    scores = quantile_scores(vals, ["recency", "frequency", "monetary"])
-    out = vals.join(scores, "customer_id", "inner").select(
-        "customer_id", "recency", "frequency", "monetary",
+    return _with_scores(vals)
+
+
+def _with_scores(vals: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """RFM values with their scores, which compare the customers within each group of ``by``."""
+    by = list(by or [])
+    scores = quantile_scores(vals, ["recency", "frequency", "monetary"], by=by)
+    out = vals.join(scores, [*by, "customer_id"], "inner").select(
+        *by, "customer_id", "recency", "frequency", "monetary",
         (F.lit(SCORE_BINS + 1) - F.col("recency_score")).cast("int").alias("r_score"),
         F.col("frequency_score").alias("f_score"), F.col("monetary_score").alias("m_score"))
-    return out.select(*RFM_COLUMNS[:7],
+    return out.select(*by, *RFM_COLUMNS[:7],
                       (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("rfm_score"),
                       F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                                F.col("m_score").cast("string")).alias("rfm_segment_raw"))
 
 
+def rfm_scores_by_year(completed: DataFrame) -> DataFrame:
+    """:func:`rfm_scores` of each calendar year alone, with ``order_year``: recency counts to the day after the year's latest order."""
+    dated = completed.where(F.col("order_date").isNotNull())
+    year = F.year("order_date").alias("order_year")
+    per = dated.groupBy(year, "customer_id").agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
+                                                 F.sum(cents("total_amount")).alias("_cents"))
+    # One row per calendar year.
+    ends = dated.groupBy(year).agg(F.timestamp_add("DAY", F.lit(1), F.max("order_date")).alias("_ref"))
+    vals = per.join(F.broadcast(ends), "order_year").select(
+        "order_year", "customer_id", elapsed_days("_last", "_ref").alias("recency"), "frequency", (F.col("_cents") / F.lit(100.0)).alias("monetary"))
+    return _with_scores(vals, ["order_year"])
+
+
 def high_value_threshold(clv: DataFrame) -> DataFrame:
     """One row: exact 80th percentile of clv, the customer count and how many reach it."""
     p80 = percentile_row(clv, "clv", {"clv_p80": HIGH_VALUE_QUANTILE}).select("clv_p80")

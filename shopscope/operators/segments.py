@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopscope.functions.expressions import rnd
 from shopscope.operators.cleaning import with_clean
-from shopscope.operators.customers import CUSTOMER_FEATURES_BODY, FEATURE_COLUMNS
+from shopscope.operators.customers import CUSTOMER_FEATURES_BODY, FEATURE_COLUMNS, rfm_scores_by_year
 
 # Score rules in order: (minimum r, maximum r, minimum f, maximum f, maximum m, segment).
 RFM_RULES = [
@@ -64,6 +64,12 @@ def rfm_segments(rfm: DataFrame) -> DataFrame:
     return rfm.select("customer_id", "r_score", "f_score", "m_score", rfm_segment_expr().alias("rfm_segment"))
 
 
+def rfm_by_year(completed: DataFrame) -> DataFrame:
+    """Scores and rule segment of each customer in each calendar year, to follow moves between segments."""
+    scored = rfm_scores_by_year(completed)
+    return scored.drop("rfm_segment_raw").withColumn("rfm_segment", rfm_segment_expr())
+
+
 def segment_top_category(completed: DataFrame, labels: DataFrame, segment_col: str = "rfm_segment") -> DataFrame:
     """Per segment, the category with the most completed order rows (ties: smallest category).
 
@@ -129,22 +135,15 @@ def _vectors(z: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol="features").transform(z).select("customer_id", "features", *cols)
 
 
-ROWS_PER_PARTITION = 50000
+# Partitions of the clustered vectors. MLlib seeds each partition, so another number can give other clusters; raise
+# it once for a customer table that needs more tasks.
+CLUSTER_PARTITIONS = 8
 FIT_WORKERS = 8
 
 
 def _cached_vectors(z: DataFrame) -> DataFrame:
-    """Assembled z-score vectors, cached, in partitions of about ``ROWS_PER_PARTITION`` rows.
-
-    Every k-means iteration is a Spark job over these vectors, so a small
-    customer table in many partitions would pay task overhead hundreds of
-    times; a large one keeps up to the cluster's default parallelism.
-    """
-    vectors = _vectors(z)
-    rows = vectors.count()
-    parallelism = vectors.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, -(-rows // ROWS_PER_PARTITION)))
-    return vectors.repartition(parts).persist()
+    """Assembled z-score vectors, cached, in the same partitions and order on any cluster."""
+    return _vectors(z).repartition(CLUSTER_PARTITIONS, "customer_id").sortWithinPartitions("customer_id").persist()
 
 
 def _best_fit(vectors: DataFrame, k: int, restarts: int, seed: int, max_iter: int, workers: int = FIT_WORKERS):

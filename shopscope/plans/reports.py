@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shopscope.operators import approx as A
 from shopscope.operators import baskets as Q
 from shopscope.operators import breakdowns as B
+from shopscope.operators import campaigns as M
 from shopscope.operators import cleaning as C
 from shopscope.operators import cohorts as H
 from shopscope.operators import customers as U
@@ -228,6 +229,10 @@ def rfm_scores(spark, data_dir):
     return U.rfm_scores(_completed(spark, data_dir))
 
 
+def customer_rfm_by_year(spark, data_dir):
+    return G.rfm_by_year(_completed(spark, data_dir))
+
+
 def customer_clv(spark, data_dir):
     return U.customer_clv(_completed(spark, data_dir))
 
@@ -433,3 +438,16 @@ def recommend_products(spark, data_dir):
     folder = scratch_path(spark, f"basket-pairs-{uuid.uuid4().hex}")
     S.write_parquet(Q.basket_pairs(items), folder)
     return Q.recommend_products(_completed(spark, data_dir), items, spark.read.parquet(folder))
+
+
+# Campaigns
+def _contact_results(spark, data_dir):
+    return M.contact_results(S.read_campaign_contacts(spark, data_dir), _completed(spark, data_dir))
+
+
+def campaign_ab_test(spark, data_dir):
+    return M.campaign_ab_test(_contact_results(spark, data_dir))
+
+
+def next_best_action(spark, data_dir):
+    return M.next_best_action(_contact_results(spark, data_dir), _completed(spark, data_dir))

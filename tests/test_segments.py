@@ -3,7 +3,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from shopscope.operators import customers as U
 from shopscope.operators import segments as G
+from shopscope.plans import reports
 
 
 def test_all_125_score_triples(spark):
@@ -72,3 +74,16 @@ def test_profiles_of_both_kinds_of_segment(spark):
         big, small = rows["big"], rows["small"]
         assert len(rows) == 2 and (big["size"], big.pct, big.avg_clv, big.avg_order_value, big.avg_orders, big.avg_return_rate) == (2, 50.0, 200.0, 75.0, 2.5, 25.0)
         assert (big.top_category, big.recommendation, small["size"], small.top_category) == ("Toys", "Thank them", 1, None)
+
+
+def test_a_year_is_scored_on_its_own(spark, small_dir):
+    """Each year's scores and segments equal those of a shop that only ever had that year's orders."""
+    completed = reports.completed_orders(spark, small_dir).persist()
+    by_year = G.rfm_by_year(completed).collect()
+    assert len({r["order_year"] for r in by_year}) == 3
+    for year in {r["order_year"] for r in by_year}:
+        alone = U.rfm_scores(completed.where(F.year("order_date") == year))
+        segment = {r["customer_id"]: r["rfm_segment"] for r in G.rfm_segments(alone).collect()}
+        expected = {(*tuple(r)[:8], segment[r["customer_id"]]) for r in alone.collect()}
+        assert {tuple(r)[1:] for r in by_year if r["order_year"] == year} == expected
+    completed.unpersist()
