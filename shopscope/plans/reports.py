@@ -19,6 +19,7 @@ from shopscope.operators import campaigns as M
 from shopscope.operators import cleaning as C
 from shopscope.operators import cohorts as H
 from shopscope.operators import customers as U
+from shopscope.operators import forecasts as N
 from shopscope.operators import insights as I
 from shopscope.operators import kpis as K
 from shopscope.operators import profiling as P
@@ -451,3 +452,12 @@ def campaign_ab_test(spark, data_dir):
 
 def next_best_action(spark, data_dir):
     return M.next_best_action(_contact_results(spark, data_dir), _completed(spark, data_dir))
+
+
+# Forecasts
+def demand_forecast(spark, data_dir):
+    return N.demand_forecast(_completed(spark, data_dir))
+
+
+def churn_prediction(spark, data_dir):
+    return N.churn_prediction(_completed(spark, data_dir))
