@@ -6,27 +6,32 @@ and documents that reach each other over links form one component.
 Finding the links without comparing all pairs:
 
 - Equal fingerprints are one entry, whatever their number of documents.
-- Every entry carries its Hamming distances to a fixed number of pivots, the most frequent
-  fingerprints. An entry within the allowed distance of a pivot is linked to it at once, so a dense
-  group of near copies becomes a star around its pivot instead of a set of all its pairs.
-- The other links are found between entries that agree on enough blocks of bits (with ``d`` bits
-  allowed to differ and ``d + 2`` blocks, two blocks at least are equal). A pair is discarded when any
-  pivot distance differs by more than ``d``, since the triangle inequality then puts the two further
-  apart; the survivors are verified bit by bit.
+- Two entries within ``d`` bits agree on some of their blocks of bits, so entries are gathered in buckets
+  by every choice of equal blocks. Blocks grow in number and length with the table, so that a
+  bucket holds about one unrelated entry at any size.
+- In a bucket, a table of Hamming distances to a fixed number of pivots discards pairs: when any of their
+  distances differ by more than ``d``, so do the two entries. The survivors are verified bit by bit.
+- A bucket is searched outwards from one entry at a time, and an entry that has been reached is not
+  reached again. So a dense group of near copies costs one link for each entry and bucket, not one for each pair.
+- The entries of a bucket too large for that meet at midpoints instead: two entries link exactly
+  when some value lies within half the distance of both, so all entries around a value hang on one of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import accumulate, combinations
+from itertools import accumulate, chain, combinations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shopscope.llm.shared import attach_groups, map_texts, pinned
 
-PIVOTS = 32
+#: Reference fingerprints, and members of a bucket that are searched together at most.
+PIVOTS, CROWD = 32, 1 << 14
 _LANES = np.uint64(0x0101010101010101)
 
 
@@ -66,44 +71,97 @@ def add_fingerprints(docs: DataFrame, keep: list[str], text: str = "text", shing
                      lambda texts: {"fingerprint": fingerprints(texts, shingle).view(np.int64)})
 
 
-def _block_keys(fingerprint: Column, blocks: int, equal: int) -> tuple[Column, list[int]]:
-    """One join key for each choice of ``equal`` blocks of bits, and the blocks' masks."""
+def _block_keys(fingerprint: Column, entries: int, distance: int) -> Column:
+    """A key for each choice of blocks that two near fingerprints may share, about as many values as ``entries``."""
+    blocks = next((b for b in range(distance + 1, 65) if entries <= 2 ** (64 * (b - distance) // b)), 64)
     edges = [64 * i // blocks for i in range(blocks + 1)]
     masks = [((1 << b) - (1 << a)) - (1 << 64) * (b == 64) for a, b in zip(edges, edges[1:])]
-    chosen = [reduce(int.__or__, c) for c in combinations(masks, equal)]
-    return F.array(*[F.struct(F.lit(i).alias("choice"), fingerprint.bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(chosen)]), masks
+    chosen = [reduce(int.__or__, c) for c in combinations(masks, blocks - distance)]
+    return F.array(*[F.struct(F.lit(i).alias("choice"), fingerprint.bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(chosen)])
+
+
+def bits_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int8)
+
+
+def reach(values: np.ndarray, pivots: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that connect all ``values`` within ``distance`` bits of each other, one fewer than values at most."""
+    table = bits_apart(values[:, None], pivots)
+    left = np.arange(len(values))
+    while len(left) > 1:
+        queue, left = [left[0]], left[1:]
+        while queue and len(left):
+            own = queue.pop()
+            near = np.flatnonzero((np.abs(table[left] - table[own]) <= distance).all(1))
+            near = near[bits_apart(values[left[near]], values[own]) <= distance]
+            if len(near):
+                yield np.full(len(near), values[own]), values[left[near]]
+                queue += left[near].tolist()
+                left = np.delete(left, near)
+
+
+def _link_buckets(pivots: np.ndarray, distance: int, crowd: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links (a, b) within each bucket of sorted rows; a null b marks the members of a bucket of more than ``crowd``."""
+    def pack(links: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        a, b = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (list(zip(*links)) or ([], [])))
+        return pa.RecordBatch.from_pydict({"a": a, "b": b})
+
+    def crowded(values: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"a": values, "b": pa.nulls(len(values), pa.int64())})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest, overfull = np.zeros((3, 0), np.int64), False
+        for batch in chain(batches, [None]):
+            rows = rest if batch is None else np.hstack([rest, [batch[c].to_numpy() for c in ("choice", "bits", "fingerprint")]])
+            if not rows.size:
+                continue
+            starts = np.flatnonzero(np.r_[True, (rows[:2, 1:] != rows[:2, :-1]).any(0)])
+            ends = np.r_[starts[1:], rows.shape[1]]
+            if batch is not None:  # the last bucket may go on
+                rest = rows[:, starts[-1]:]
+                starts, ends = starts[:-1], ends[:-1]
+            links = []
+            for start, end in zip(starts.tolist(), ends.tolist()):
+                if end - start > crowd or (start == 0 and overfull):
+                    yield crowded(rows[2, start:end])
+                elif end - start > 1:
+                    links += reach(rows[2, start:end], pivots, distance)
+            yield pack(links)
+            overfull = batch is not None and (rest.shape[1] > crowd or (overfull and not len(starts)))
+            if overfull:
+                yield crowded(rest[2, :-1])
+                rest = rest[:, -1:]  # one member stays to tell whether the bucket goes on
+
+    return run
+
+
+def midpoint_links(entries: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) that connect every two fingerprints within ``distance`` bits, however many are close together.
+
+    Each entry is listed under all values within half the distance, 2,081 for 4 bits; those under one value hang on its first.
+    """
+    half = distance // 2
+    flips = [sum(1 << b for b in bits) for n in range(distance - half + 1) for bits in combinations(range(64), n)]
+    flips = entries.sparkSession.createDataFrame([(f - (1 << 64) * (f >> 63), f.bit_count() <= half) for f in flips], "flip long, core boolean")
+    # The flips are a fixed table that depends on the distance alone.
+    around = entries.select(F.col("fingerprint").alias("b")).crossJoin(F.broadcast(flips)).select("b", F.col("b").bitwiseXOR(F.col("flip")).alias("value"), "core")
+    first = around.where("core").groupBy("value").agg(F.min("b").alias("a"))
+    return around.join(first, "value").where("a != b").select("a", "b").distinct()
 
 
-def fingerprint_links(entries: DataFrame, distance: int = 4, pivots: int = PIVOTS) -> DataFrame:
-    """Links (a, b) that connect every two fingerprints at most ``distance`` bits apart.
+def fingerprint_links(entries: DataFrame, distance: int = 4, pivots: int = PIVOTS, crowd: int = CROWD) -> DataFrame:
+    """Links (a, b) that connect every two fingerprints at most ``distance`` bits apart, over other entries or directly.
 
-    ``entries`` has one row per distinct fingerprint with its number of documents, ``copies``. Pairs
-    that hang on the same pivot are connected through it and not listed again.
+    ``entries`` has one row per distinct fingerprint with its number of documents, ``copies``. Links grow
+    with the number of entries, not with the pairs of a group.
     """
     points = [r[0] for r in entries.orderBy(F.desc("copies"), "fingerprint").limit(pivots).select("fingerprint").collect()]
-    own = F.col("fingerprint")
-    table = F.array(*[F.bit_count(own.bitwiseXOR(F.lit(p))).cast("byte") for p in points])
-    placed = entries.select("fingerprint", table.alias("far"))
-    nearest = F.array_min("far")
-    hub = F.when(nearest <= distance, F.element_at(F.array(*map(F.lit, points)), F.array_position("far", nearest).cast("int")))
-    placed = placed.withColumn("hub", hub) if points else placed.withColumn("hub", F.lit(None).cast("long"))
-    stars = placed.where("hub is not null and hub != fingerprint").select(own.alias("a"), F.col("hub").alias("b"))
-
-    keys, masks = _block_keys(own, distance + 2, 2)
-    keyed = placed.select("fingerprint", "far", "hub", F.explode(keys).alias("k")).select("fingerprint", "far", "hub", "k.*")
-    left, right = keyed.alias("l"), keyed.alias("r")
-    other = F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))
-    # A pair meets under every choice of equal blocks; it counts under the first alone.
-    same = [other.bitwiseAND(F.lit(m)) == 0 for m in masks]
-    first = F.lit(None).cast("int")
-    for i, (a, b) in reversed(list(enumerate(combinations(range(len(masks)), 2)))):
-        first = F.when(same[a] & same[b], F.lit(i)).otherwise(first)
-    near_pivots = reduce(lambda x, y: x & y, [F.abs(F.col("l.far")[i] - F.col("r.far")[i]) <= distance for i in range(len(points))], F.lit(True))
-    pairs = left.join(right, (F.col("l.choice") == F.col("r.choice")) & (F.col("l.bits") == F.col("r.bits"))
-                      & (F.col("l.fingerprint") < F.col("r.fingerprint"))
-                      & (F.col("l.hub").isNull() | F.col("r.hub").isNull() | (F.col("l.hub") != F.col("r.hub")))
-                      & near_pivots & (F.bit_count(other) <= distance) & (first == F.col("l.choice")))
-    return stars.unionAll(pairs.select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b")))
+    keys = _block_keys(F.col("fingerprint"), entries.count(), distance)
+    keyed = entries.select("fingerprint", F.explode(keys).alias("k")).select("k.*", "fingerprint")
+    sorted_rows = keyed.repartition("choice", "bits").sortWithinPartitions("choice", "bits")
+    found = pinned(sorted_rows.mapInArrow(_link_buckets(np.array(points, np.int64), distance, crowd), "a long, b long").distinct())
+    links, crowds = found.where("b is not null"), found.where("b is null").select(F.col("a").alias("fingerprint"))
+    return links if crowds.isEmpty() else links.unionAll(midpoint_links(crowds, distance))
 
 
 def smallest_reachable(links: DataFrame, nodes: DataFrame) -> DataFrame:

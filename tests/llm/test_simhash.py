@@ -1,10 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shopscope.llm.simhash import drop_near_duplicates, fingerprint_links, fingerprints, near_duplicates
+from shopscope.llm.simhash import _link_buckets, drop_near_duplicates, fingerprint_links, fingerprints, midpoint_links, near_duplicates
 
 
 def plain_fingerprint(text, k=4):
@@ -46,7 +48,8 @@ def test_components_match_brute_force(spark, data_root):
     assert found == components(prints)
 
 
-def test_dense_groups_and_chains_stay_connected(spark):
+@pytest.mark.parametrize("crowd", [10_000, 25])
+def test_dense_groups_and_chains_stay_connected(spark, crowd):
     """Entries drawn around a few centres, with a chain in which each step flips four more bits."""
     rng = random.Random(3)
     centres = [rng.getrandbits(64) for _ in range(3)]
@@ -56,7 +59,7 @@ def test_dense_groups_and_chains_stay_connected(spark):
     values = sorted(values)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     entries = spark.createDataFrame([(v, 1) for v in signed], "fingerprint long, copies long")
-    links = fingerprint_links(entries, 4, pivots=8).collect()
+    links = fingerprint_links(entries, 4, pivots=8, crowd=crowd).collect()
     at = {v: i for i, v in enumerate(signed)}
     assert all((values[at[r["a"]]] ^ values[at[r["b"]]]).bit_count() <= 4 for r in links)
     from shopscope.llm.simhash import smallest_reachable
@@ -68,6 +71,45 @@ def test_dense_groups_and_chains_stay_connected(spark):
     assert {i: found.get(i, i) for i in expected} == expected
 
 
+def test_buckets_may_span_batches():
+    """A bucket of three, one of twelve that is too large, and one of two, in batches of any size."""
+    keys = [1] * 3 + [2] * 12 + [3] * 2
+    for size in range(1, 18):
+        rows = [(0, k, 2 * i) for i, k in enumerate(keys)]
+        batches = (pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i:i + size])], ["choice", "bits", "fingerprint"]) for i in range(0, 17, size))
+        found = [r for b in _link_buckets(np.array([5]), 64, 5)(batches) for r in b.to_pylist()]
+        assert sorted(r["a"] for r in found if r["b"] is None) == [2 * i for i in range(3, 15)]
+        assert sorted((r["a"], r["b"]) for r in found if r["b"] is not None) == [(0, 2), (0, 4), (30, 32)]
+
+
+@pytest.mark.parametrize("distance", [3, 4])
+def test_midpoints_connect_the_same_entries(spark, distance):
+    rng = random.Random(distance)
+    centre = rng.getrandbits(63)
+    values = sorted({centre ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 9))) for _ in range(60)})
+    links = midpoint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), distance).collect()
+    assert all((r["a"] ^ r["b"]).bit_count() <= distance for r in links)
+    linked = {v: v for v in values}
+    for _ in values:
+        for r in links:
+            linked[r["a"]] = linked[r["b"]] = min(linked[r["a"]], linked[r["b"]])
+    assert linked == {v: values[i] for v, i in zip(values, components(dict(enumerate(values)), distance).values())}
+
+
+def test_links_grow_with_the_group_not_with_its_pairs(spark):
+    """Near copies that each occur once, so that no frequent fingerprint marks their group."""
+    rng = random.Random(1)
+    centre = rng.getrandbits(63)
+
+    def links(n):
+        values = set()
+        while len(values) < n:
+            values.add(centre ^ sum(1 << b for b in rng.sample(range(63), 3)))
+        return fingerprint_links(spark.createDataFrame([(v, 1) for v in values], "fingerprint long, copies long")).count()
+
+    assert links(500) < 15 * 500 and links(2000) < 15 * 2000
+
+
 def test_odd_rows(odd_docs):
     found = near_duplicates(odd_docs)
     assert found.count() == odd_docs.count()
