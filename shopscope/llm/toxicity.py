@@ -4,9 +4,8 @@ The machine gives each term a weight and a short vector; the product of two term
 weight of seeing both in one text. It so learns that an insult beside the mention of a group counts
 for more than either alone, which a sum of single weights can't express.
 
-It is fitted on a bounded sample of labelled texts. Of their hashed terms, those that differ most
-between the classes become features, so the model has a fixed size and scoring a text only looks up
-its distinct terms.
+It is fitted on a bounded sample of labelled texts. Every hashed term of theirs is weighed. Terms that are as
+frequent in toxic texts as chance would have it get no weight, and all others do, however many there are.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ from shopscope.llm.shared import map_texts
 #: Labelled texts that the model is fitted on, at most.
 SAMPLE = 8_000
 BUCKETS = 1 << 22
-FEATURES = 128
+#: Standard deviations from chance at which a term counts.
+EVIDENCE = 3.0
 FACTORS = 4
 
 _TERM = re.compile(r"[^\W_]+")
@@ -78,11 +78,12 @@ class FactorizationMachine:
         return score
 
 
-def fit_machine(every: np.ndarray, lengths: np.ndarray, labels: np.ndarray, features: int = FEATURES, factors: int = FACTORS,
+def fit_machine(every: np.ndarray, lengths: np.ndarray, labels: np.ndarray, evidence: float = EVIDENCE, factors: int = FACTORS,
                 steps: int = 300, rate: float = 0.05, penalty: float = 5e-3, rare: float = 4.0, seed: int = 0) -> FactorizationMachine:
     """Fit by Adam on the logistic loss. ``every`` holds the texts' distinct term
     buckets one after the other, ``lengths`` how many each text has.
 
+    A term is left out only if its number of toxic texts lies within ``evidence`` standard deviations of chance.
     Toxic texts are the rare class and count ``rare`` times.
     """
     labels = labels.astype(np.float32)
@@ -91,7 +92,7 @@ def fit_machine(every: np.ndarray, lengths: np.ndarray, labels: np.ndarray, feat
     toxic = np.bincount(at, np.repeat(labels, lengths), len(found))
     share = (labels.sum() + 1) / (len(labels) + 2)
     lift = (toxic - share * has) / np.sqrt(share * (1 - share) * has + 1)
-    chosen = np.sort(np.argsort(-np.abs(lift), kind="stable")[:features])
+    chosen = np.flatnonzero(np.abs(lift) > evidence)
     place = np.full(len(found), -1)
     place[chosen] = np.arange(len(chosen))
     x = np.zeros((len(lengths), len(chosen)), np.float32)

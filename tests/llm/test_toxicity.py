@@ -13,6 +13,29 @@ def test_learns_a_pair_that_single_weights_miss():
     assert (scores[:3] < 0.5).all() and scores[3] > 0.5
 
 
+def test_margin_sums_all_weights_and_pairs():
+    """The fast formula against a plain sum over every term and every pair of terms; invented words."""
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice([f"{c}word{c}" for c in "abcdefghijkl"], 6)) for _ in range(300)]
+    labels = np.array([int("aworda" in t and "bwordb" in t) for t in texts])
+    bags = [bag(t) for t in texts]
+    machine = fit_machine(np.concatenate(bags), np.array([len(b) for b in bags]), labels, evidence=0.0, steps=50)
+    place = {b: i for i, b in enumerate(machine.buckets.tolist())}
+    for text, score in zip(texts[:20], machine.scorer()(texts[:20])):
+        terms = [place[b] for b in bag(text) if b in place]
+        assert len(terms) == len(bag(text))
+        pairs = sum(float(machine.factors[i] @ machine.factors[j]) for i in terms for j in terms if i < j)
+        assert abs(np.log(score / (1 - score)) - (machine.bias + sum(machine.weights[i] for i in terms) + pairs)) < 1e-3
+
+
+def test_every_telling_term_counts():
+    """Three hundred insults, each in a few texts; invented words."""
+    texts = [f"insult{i % 300} plain{i % 7}" for i in range(6000)] + [f"word{i % 300} plain{i % 7}" for i in range(6000)]
+    bags = [bag(t) for t in texts]
+    machine = fit_machine(np.concatenate(bags), np.array([len(b) for b in bags]), np.repeat([1, 0], 6000))
+    assert len(machine.buckets) >= 600 and (machine.scorer()(["insult7", "word7"]) > 0.5).tolist() == [True, False]
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
