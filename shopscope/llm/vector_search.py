@@ -27,17 +27,18 @@ SAMPLE, PIVOTS, ANNULI, BLOCK, SALTS = 2048, 32, 16, 1024, 8
 
 
 def whole_vectors(rows: DataFrame, vector: str = "embedding", vec_id: str = "vec_id", scale: int = 1024) -> DataFrame:
-    """``vec_id`` and ``v``: each vector with floor(scale * x) for its components.
+    """``vec_id``, ``v``: each vector with floor(scale * x) for its components, and ``row``, a number for each row.
 
-    Null ids, null vectors, and vectors that hold null or non-finite components take no part, nor do
-    vectors of another length than most have.
+    Null ids, null vectors, and vectors that hold null or non-finite components take no part. Vectors
+    shorter than the longest are filled up with zeros, which changes no product.
     """
     x = F.transform(vector, lambda c: c.cast("double"))
     fine = F.col(vec_id).isNotNull() & F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
     whole = rows.where(fine).select(F.col(vec_id).cast("long").alias("vec_id"), F.transform(x, lambda c: F.floor(c * scale)).cast("array<bigint>").alias("v"))
     whole = pinned(whole)
-    usual = whole.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return whole.where(F.size("v") == (usual["n"] if usual else 0))
+    longest = whole.agg(F.max(F.size("v"))).first()[0] or 0
+    filled = F.concat("v", F.array_repeat(F.lit(0).cast("bigint"), F.lit(longest) - F.size("v")))
+    return whole.select("vec_id", filled.alias("v"), F.monotonically_increasing_id().alias("row"))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -65,10 +66,10 @@ def build_index(vectors: DataFrame, pivots: np.ndarray, annuli: int = ANNULI, bl
             v = _matrix(b["v"])
             far = _distances(v, pivots)
             cell = far.argmin(1)
-            yield pa.RecordBatch.from_pydict({"vec_id": b["vec_id"], "v": b["v"], "cell": pa.array(cell, pa.int32()),
+            yield pa.RecordBatch.from_pydict({"vec_id": b["vec_id"], "row": b["row"], "v": b["v"], "cell": pa.array(cell, pa.int32()),
                                               "far": far[np.arange(len(v)), cell], "norm": (v.astype(float)**2).sum(1)})
 
-    placed = vectors.mapInArrow(place, "vec_id long, v array<bigint>, cell int, far double, norm double")
+    placed = vectors.mapInArrow(place, "vec_id long, row long, v array<bigint>, cell int, far double, norm double")
     cuts = placed.groupBy("cell").agg(F.percentile_approx("far", [i / annuli for i in range(1, annuli)], 1000).alias("cuts"))
     edges = {r["cell"]: r["cuts"] for r in cuts.collect()}
 
@@ -76,17 +77,17 @@ def build_index(vectors: DataFrame, pivots: np.ndarray, annuli: int = ANNULI, bl
         for b in batches:
             cell, far = b["cell"].to_numpy(), b["far"].to_numpy()
             ring = np.array([np.searchsorted(edges[c], f) for c, f in zip(cell.tolist(), far)])
-            key, v, norm, ids = cell * annuli + ring, _matrix(b["v"]), b["norm"].to_numpy(), b["vec_id"].to_numpy()
+            key, v, norm, ids, rows = cell * annuli + ring, _matrix(b["v"]), *(b[c].to_numpy() for c in ("norm", "vec_id", "row"))
             for k in np.unique(key):
                 for at in np.split(np.flatnonzero(key == k), range(block, int((key == k).sum()), block)):
                     yield pa.RecordBatch.from_pydict({
-                        "annulus": pa.array([k], pa.int32()), "salt": pa.array([int(ids[at[0]]) % SALTS], pa.int32()),
+                        "annulus": pa.array([k], pa.int32()), "salt": pa.array([int(rows[at[0]]) % SALTS], pa.int32()),
                         "near": [far[at].min()], "far": [far[at].max()], "norm": [norm[at].max()],
-                        "ids": [ids[at].astype(np.int64).tobytes()], "vectors": [v[at].astype(np.int64).tobytes()]})
+                        "ids": [ids[at].astype(np.int64).tobytes()], "rows": [rows[at].astype(np.int64).tobytes()], "vectors": [v[at].astype(np.int64).tobytes()]})
 
-    # Ranges of (pivot, distance) keep an annulus together; the id spreads many equal vectors.
-    sorted_rows = placed.repartitionByRange("cell", "far", "vec_id").sortWithinPartitions("cell", "far")
-    blocks = pinned(sorted_rows.mapInArrow(pack, "annulus int, salt int, near double, far double, norm double, ids binary, vectors binary"))
+    # Ranges of (pivot, distance) keep an annulus together; the row number spreads many equal vectors.
+    sorted_rows = placed.repartitionByRange("cell", "far", "row").sortWithinPartitions("cell", "far")
+    blocks = pinned(sorted_rows.mapInArrow(pack, "annulus int, salt int, near double, far double, norm double, ids binary, rows binary, vectors binary"))
     catalogue = blocks.groupBy("annulus").agg(F.min("near").alias("near"), F.max("far").alias("far"), F.max("norm").alias("norm")).collect()
     return blocks, sorted(tuple(r) for r in catalogue)
 
@@ -94,16 +95,16 @@ def build_index(vectors: DataFrame, pivots: np.ndarray, annuli: int = ANNULI, bl
 def top_k(rows: DataFrame, k: int = 10, every: int = 100, vector: str = "embedding", vec_id: str = "vec_id", scale: int = 1024) -> DataFrame:
     """The ``k`` highest inner products of each query with all other rows: query_id, rank, vec_id, score.
 
-    Queries are the rows whose id is divisible by ``every``. Ties go to the smaller id, and ids that
-    repeat are listed as often as they occur, apart from the query's own. With fewer than ``k`` other
+    Queries are the rows whose id is divisible by ``every``, each compared with every row but itself. Ties go to the
+    smaller id. Rows that repeat an id are queries and results of their own. With fewer than ``k`` other
     rows all are listed. An empty table gives an empty result.
     """
     vectors = whole_vectors(rows, vector, vec_id, scale)
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
-    schema = "query_id long, vec_id long, score long"
+    schema = "query_row long, query_id long, vec_id long, score long"
     if sample.empty:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    some, some_ids = np.array(sample["v"].tolist(), np.int64), sample["vec_id"].to_numpy()
+    some, some_rows = np.array(sample["v"].tolist(), np.int64), sample["row"].to_numpy()
     pivots = np.unique(some, axis=0)
     pivots = pivots[np.random.default_rng(0).permutation(len(pivots))[:PIVOTS]]
     blocks, catalogue = build_index(vectors, pivots)
@@ -112,8 +113,8 @@ def top_k(rows: DataFrame, k: int = 10, every: int = 100, vector: str = "embeddi
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Queries in blocks for each annulus that may hold one of their results."""
         for b in batches:
-            q, ids = _matrix(b["v"]), b["vec_id"].to_numpy()
-            known = np.where(some_ids == ids[:, None], np.iinfo(np.int64).min, _products(q, some))
+            q, ids, rows = _matrix(b["v"]), b["vec_id"].to_numpy(), b["row"].to_numpy()
+            known = np.where(some_rows == rows[:, None], np.iinfo(np.int64).min, _products(q, some))
             floor = np.sort(known, 1)[:, -k] if known.shape[1] >= k else np.full(len(q), np.iinfo(np.int64).min)
             away = _distances(q, pivots)[:, ring // ANNULI]
             gap = np.maximum(np.maximum(near - away, away - far) - 1e-3, 0)
@@ -121,24 +122,24 @@ def top_k(rows: DataFrame, k: int = 10, every: int = 100, vector: str = "embeddi
             for i, annulus in enumerate(ring):
                 at = np.flatnonzero(bound[:, i] >= floor)
                 if len(at):
-                    yield pa.RecordBatch.from_pydict({"annulus": pa.array([annulus], pa.int32()), "query_ids": [ids[at].astype(np.int64).tobytes()],
+                    yield pa.RecordBatch.from_pydict({"annulus": pa.array([annulus], pa.int32()), "query_ids": [ids[at].astype(np.int64).tobytes()], "query_rows": [rows[at].astype(np.int64).tobytes()],
                                                       "queries": [q[at].astype(np.int64).tobytes()], "floors": [floor[at].tobytes()]})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for r in b.to_pylist():
-                ids, query_ids, floors = (np.frombuffer(r[c], np.int64) for c in ("ids", "query_ids", "floors"))
+                ids, rows, query_ids, query_rows, floors = (np.frombuffer(r[c], np.int64) for c in ("ids", "rows", "query_ids", "query_rows", "floors"))
                 score = _products(np.frombuffer(r["queries"], np.int64).reshape(len(query_ids), -1), np.frombuffer(r["vectors"], np.int64).reshape(len(ids), -1))
-                wanted = (score >= floors[:, None]) & (ids != query_ids[:, None])
+                wanted = (score >= floors[:, None]) & (rows != query_rows[:, None])
                 q, x = np.nonzero(wanted)
                 order = np.lexsort((ids[x], -score[q, x], q))
                 q, x = q[order], x[order]
                 place = np.arange(len(q)) - np.searchsorted(q, q)
                 q, x = q[place < k], x[place < k]
-                yield pa.RecordBatch.from_pydict({"query_id": query_ids[q], "vec_id": ids[x], "score": score[q, x]})
+                yield pa.RecordBatch.from_pydict({"query_row": query_rows[q], "query_id": query_ids[q], "vec_id": ids[x], "score": score[q, x]})
 
-    queries = vectors.where(F.col("vec_id") % every == 0).mapInArrow(plan, "annulus int, query_ids binary, queries binary, floors binary")
+    queries = vectors.where(F.col("vec_id") % every == 0).mapInArrow(plan, "annulus int, query_ids binary, query_rows binary, queries binary, floors binary")
     salted = pinned(queries).withColumn("salt", F.explode(F.array(*[F.lit(i) for i in range(SALTS)])))
-    found = salted.join(blocks, ["annulus", "salt"]).select("query_ids", "queries", "floors", "ids", "vectors").mapInArrow(search, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = salted.join(blocks, ["annulus", "salt"]).select("query_ids", "query_rows", "queries", "floors", "ids", "rows", "vectors").mapInArrow(search, schema)
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
