@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from shopscope.llm.shared import pinned
 
 #: Vectors in a block, and points in a ball that isn't split further.
-BLOCK, LEAF = 4096, 48
+BLOCK, LEAF = 4096, 128
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
