@@ -9,13 +9,13 @@ with a third of all orders never sends its rows to one task unreduced.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopscope.functions.expressions import cents, elapsed_days, mean_money, rnd
 from shopscope.functions.quantiles import interpolated_at_ranks, ordinal_rank, percentile_row
 from shopscope.operators.cleaning import with_clean
+from shopscope.session import stored
 
 def _done() -> F.Column:
     return F.col("order_status") == "Completed"
@@ -36,15 +36,15 @@ FEATURE_COLUMNS = (RFM_COLUMNS + METRIC_COLUMNS[1:] + ["clv", "is_high_value", "
                                                        "avg_days_between_orders"] + DEMOGRAPHICS)
 
 
-def customer_rollup(clean: DataFrame, persist: bool = True) -> DataFrame:
-    """One row per customer with every aggregate the features need, in a single shuffle.
+# The columns of clean orders that the customer table is made of.
+ORDER_COLUMNS = ["line_no", "order_id", "customer_id", "order_date", "order_status", "total_amount", "rating", "category", "payment_method",
+                 "device_type", "is_returned", "registration_date"] + DEMOGRAPHICS
 
-    The result feeds several branches (metrics, value, scores and the range
-    sampling of exact quantiles), so it is persisted (memory, then disk) by
-    default; a lost block is recomputed from its lineage.
-    """
+
+def customer_rollup(clean: DataFrame) -> DataFrame:
+    """One row per customer with every aggregate the features need, in a single shuffle."""
     done_dated = _done() & F.col("order_date").isNotNull()
-    rollup = clean.groupBy("customer_id").agg(
+    return clean.groupBy("customer_id").agg(
         F.count_if(_done()).alias("n_done"),
         F.sum(F.when(_done(), cents("total_amount"))).alias("cents_done"),
         F.count(F.when(_done(), F.col("total_amount"))).alias("n_done_amount"),
@@ -62,59 +62,59 @@ def customer_rollup(clean: DataFrame, persist: bool = True) -> DataFrame:
         F.count_if(done_dated).alias("n_done_dated"),
         F.sum(F.when(done_dated, cents("total_amount"))).alias("cents_done_dated"),
     )
-    return rollup.persist(StorageLevel.MEMORY_AND_DISK) if persist else rollup
 
 
-def customer_metrics(clean: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
-    """Spend, rating, preferences, return rate and key dates of customers with a completed order."""
-    r = rollup if rollup is not None else customer_rollup(clean)
-    return r.where(F.col("n_done") > 0).select(
-        "customer_id",
+def _metrics() -> list[F.Column]:
+    """Spend, rating, preferences, return rate and key dates, off the rollup."""
+    return [
         F.col("n_done").cast("bigint").alias("total_orders"),
         (F.col("cents_done") / F.lit(100.0)).alias("total_spent"),
         rnd(F.col("cents_done") / F.col("n_done_amount") / F.lit(100.0), 2).alias("avg_order_value"),
         rnd("rating_done", 2).alias("avg_rating_given"),
-        "preferred_category", "preferred_payment", "preferred_device",
+        F.col("preferred_category"), F.col("preferred_payment"), F.col("preferred_device"),
         rnd(F.col("n_returned") / F.col("all_orders") * F.lit(100.0), 2).alias("return_rate"),
         F.col("all_orders").cast("bigint").alias("all_orders"),
-        "registration_date", "last_order_date")
+        F.col("registration_date"), F.col("last_order_date")]
 
 
-def customer_clv(completed: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
-    """Historical lifetime value per customer from completed orders.
+def _demographics() -> list[F.Column]:
+    return [F.col(f"demo.{c}").alias(c) for c in DEMOGRAPHICS]
 
-    clv = rnd(aov * (orders / 12) * 12): the twelve-month lifespan cancels,
-    kept in the formula so rounding matches the stated definition.
-    """
-    if rollup is None:
-        per = completed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"),
-                                                   F.sum(cents("total_amount")).alias("c"))
-    else:
-        per = rollup.where(F.col("n_done") > 0).select("customer_id", F.col("n_done").alias("n"),
-                                                       F.col("cents_done").alias("c"))
+
+def _clv(orders: F.Column, revenue: F.Column) -> F.Column:
+    """rnd(aov * (orders / 12) * 12): the twelve-month lifespan cancels, kept so that rounding matches the stated definition."""
+    life = F.lit(float(CLV_LIFESPAN_MONTHS))
+    return rnd(rnd(revenue / orders, 2) * (orders / life) * life, 2)
+
+
+def customer_metrics(clean: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+    """Spend, rating, preferences, return rate and key dates of customers with a completed order."""
+    r = rollup if rollup is not None else customer_rollup(clean)
+    return r.where(F.col("n_done") > 0).select("customer_id", *_metrics())
+
+
+def customer_clv(completed: DataFrame) -> DataFrame:
+    """Historical lifetime value per customer from completed orders."""
+    per = completed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum(cents("total_amount")).alias("c"))
     revenue = F.col("c") / F.lit(100.0)
-    aov = rnd(revenue / F.col("n"), 2)
-    life = float(CLV_LIFESPAN_MONTHS)
-    return per.select("customer_id", aov.alias("avg_order_value"), F.col("n").cast("bigint").alias("total_orders"),
-                      revenue.alias("total_revenue")).withColumn(
-        "clv", rnd(F.col("avg_order_value") * (F.col("total_orders") / F.lit(life)) * F.lit(life), 2))
+    return per.select("customer_id", rnd(revenue / F.col("n"), 2).alias("avg_order_value"), F.col("n").cast("bigint").alias("total_orders"),
+                      revenue.alias("total_revenue"), _clv(F.col("n"), revenue).alias("clv"))
 
 
-def customer_demographics(clean: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+def customer_demographics(clean: DataFrame) -> DataFrame:
     """Attributes from each customer's lowest-``line_no`` clean row, nulls included."""
-    r = rollup if rollup is not None else clean.groupBy("customer_id").agg(
-        F.min_by(F.struct(*DEMOGRAPHICS), F.col("line_no")).alias("demo"))
-    return r.select("customer_id", *[F.col(f"demo.{c}").alias(c) for c in DEMOGRAPHICS])
+    first = clean.groupBy("customer_id").agg(F.min_by(F.struct(*DEMOGRAPHICS), F.col("line_no")).alias("demo"))
+    return first.select("customer_id", *_demographics())
 
 
-def customer_profile(clean: DataFrame) -> DataFrame:
+def customer_profile(clean: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Spend metrics, lifetime value and attributes of customers with a completed order.
 
     These need no ranks, so building the table starts no job and it is read off one aggregate.
     """
-    rollup = customer_rollup(clean, persist=False)
-    clv = customer_clv(clean, rollup).select("customer_id", "clv")
-    return customer_metrics(clean, rollup).join(clv, "customer_id").join(customer_demographics(clean, rollup), "customer_id")
+    rollup = rollup if rollup is not None else customer_rollup(clean)
+    clv = _clv(F.col("n_done"), F.col("cents_done") / F.lit(100.0)).alias("clv")
+    return rollup.where(F.col("n_done") > 0).select("customer_id", *_metrics(), clv, *_demographics())
 
 
 def customer_order_gaps(clean: DataFrame) -> DataFrame:
@@ -190,9 +190,7 @@ def quantile_scores(values: DataFrame, measures: list[str], key: str = "customer
 def rfm_scores(completed: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """RFM values, 1-5 scores (recency descending), their sum and the three-digit code."""
     vals = rfm_values(completed, rollup)
-    if rollup is None:
-        vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
-    return _with_scores(vals)
+    return _with_scores(vals if rollup is not None else stored(vals))
 
 
 def _with_scores(vals: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -219,7 +217,7 @@ def rfm_scores_by_year(completed: DataFrame) -> DataFrame:
     ends = dated.groupBy(year).agg(F.timestamp_add("DAY", F.lit(1), F.max("order_date")).alias("_ref"))
     vals = per.join(F.broadcast(ends), "order_year").select(
         "order_year", "customer_id", elapsed_days("_last", "_ref").alias("recency"), "frequency", (F.col("_cents") / F.lit(100.0)).alias("monetary"))
-    return _with_scores(vals, ["order_year"])
+    return _with_scores(stored(vals), ["order_year"])
 
 
 def high_value_threshold(clv: DataFrame) -> DataFrame:
@@ -240,19 +238,16 @@ def shopping_segment(orders_col: str = "total_orders") -> F.Column:
 
 
 def customer_features(clean: DataFrame) -> DataFrame:
-    """The 30-column customer table: RFM, spend, preferences, value, flags, gaps, demographics."""
-    rollup = customer_rollup(clean)
-    completed = clean.where(_done())
-    metrics = customer_metrics(clean, rollup)
-    clv = customer_clv(completed, rollup).select("customer_id", "clv")
-    threshold = percentile_row(clv, "clv", {"clv_p80": HIGH_VALUE_QUANTILE}).select("clv_p80")
-    rfm = rfm_scores(completed, rollup)
-    gaps = customer_order_gaps(clean)
-    demo = customer_demographics(clean, rollup)
-    out = (metrics.join(clv, "customer_id", "left")
-           .join(rfm, "customer_id", "left")
-           .join(gaps, "customer_id", "left")
-           .join(demo, "customer_id", "left")
+    """The 30-column customer table: RFM, spend, preferences, value, flags, gaps, demographics.
+
+    All but the gaps follow from one aggregate, which is stored. ``clean`` is read for each of the two; where it
+    isn't a table yet, store its ``ORDER_COLUMNS`` first.
+    """
+    rollup = stored(customer_rollup(clean))
+    profile = customer_profile(clean, rollup)
+    threshold = percentile_row(profile, "clv", {"clv_p80": HIGH_VALUE_QUANTILE}).select("clv_p80")
+    out = (profile.join(rfm_scores(clean, rollup), "customer_id", "left")
+           .join(customer_order_gaps(clean), "customer_id", "left")
            .join(F.broadcast(threshold), how="left"))
     out = out.withColumn("is_high_value", F.coalesce(F.col("clv") >= F.col("clv_p80"), F.lit(False)))
     out = out.withColumn("shopping_segment", shopping_segment())

@@ -14,6 +14,9 @@ from shopscope.operators import breakdowns as B
 from shopscope.operators import kpis as K
 
 TOP_N = 5
+# The columns of clean orders that the report reads.
+ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "order_status", "total_amount", "rating", "is_returned", "category", "product_name", "brand",
+                 "customer_city", "payment_method", "device_type", "order_year", "order_day_of_week"]
 KPI_NAMES = ["total_revenue", "total_orders", "total_customers", "avg_order_value", "avg_rating", "return_rate_pct",
              "net_promoter_score", "repeat_revenue_pct", "mom_revenue_growth", "retention_rate_pct"]
 

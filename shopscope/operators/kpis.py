@@ -91,7 +91,7 @@ def headline_kpis(clean: DataFrame) -> DataFrame:
 def clv_estimate(clean: DataFrame) -> DataFrame:
     """One row: completed mean order value x orders / max(customers, 1), unrounded."""
     agg = clean.agg(mean_money(F.when(_done(), F.col("total_amount"))).alias("aov"),
-                    F.count_distinct("order_id").alias("orders"),
+                    F.count(F.lit(1)).alias("orders"),
                     F.count_distinct("customer_id").alias("customers"))
     return agg.select((F.col("aov") * F.col("orders") / F.greatest(F.col("customers"), F.lit(1)))
                       .alias("clv_estimate"))
@@ -105,16 +105,21 @@ def period_comparison(clean: DataFrame) -> DataFrame:
     dated = clean.where(F.col("order_date").isNotNull()).withColumn("_t", epoch_micros("order_date").cast("double"))
     split = percentile_row(dated, "_t", {"split": 0.5}).select("split")
     tagged = dated.crossJoin(F.broadcast(split)).withColumn("_after", F.col("_t") >= F.col("split"))
-    aggs = []
+    per_customer, aggs = [], []
     for side, cond in (("before", ~F.col("_after")), ("after", F.col("_after"))):
+        amount = F.when(cond & _done(), F.col("total_amount"))
+        per_customer += [F.sum(cents(amount)).alias(f"_cents_{side}"), F.count(amount).alias(f"_amounts_{side}"),
+                         F.count_if(cond).alias(f"_n_{side}"), F.count_if(cond & F.col("is_returned")).alias(f"_returned_{side}")]
+        revenue, orders = F.sum(f"_cents_{side}"), F.sum(f"_n_{side}")
         aggs += [
-            (F.sum(F.when(cond & _done(), cents("total_amount"))) / F.lit(100.0)).alias(f"revenue_{side}"),
-            F.count_distinct(F.when(cond, F.col("order_id"))).cast("double").alias(f"orders_{side}"),
-            F.count_distinct(F.when(cond, F.col("customer_id"))).cast("double").alias(f"customers_{side}"),
-            mean_money(F.when(cond & _done(), F.col("total_amount"))).alias(f"avg_order_value_{side}"),
-            (F.avg(F.when(cond, F.col("is_returned").cast("double"))) * F.lit(100.0)).alias(f"return_rate_{side}"),
+            (revenue / F.lit(100.0)).alias(f"revenue_{side}"),
+            F.coalesce(orders, F.lit(0)).cast("double").alias(f"orders_{side}"),
+            F.count_if(F.col(f"_n_{side}") > 0).cast("double").alias(f"customers_{side}"),
+            (F.try_divide(revenue, F.sum(f"_amounts_{side}")) / F.lit(100.0)).alias(f"avg_order_value_{side}"),
+            (F.try_divide(F.sum(f"_returned_{side}"), orders) * F.lit(100.0)).alias(f"return_rate_{side}"),
         ]
-    wide = tagged.agg(*aggs)
+    # Clean orders are unique by order id, so one aggregate per customer counts both.
+    wide = tagged.groupBy("customer_id").agg(*per_customer).agg(*aggs)
     stacked = wide.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(f"{m}_before").alias("before"), F.col(f"{m}_after").alias("after"))
         for m in PERIOD_METRICS])).alias("s")).select("s.*")

@@ -16,6 +16,7 @@ from shopscope.schema import CLEAN_COLUMNS, REQUIRED_COLUMNS, SEQ
 NUMERIC_COLUMNS = ["customer_age", "unit_price", "quantity", "discount_percent", "shipping_cost", "rating",
                    "delivery_days", "total_amount", "profit_margin", "order_month", "order_year", "order_quarter",
                    "customer_tenure_days"]
+MONEY_COLUMNS = ["unit_price", "shipping_cost", "total_amount"]
 VALUE_COUNT_COLUMNS = ["payment_method", "device_type", "order_status", "customer_gender"]
 DOMAIN_COLUMNS = ["customer_state", "category", "order_status", "device_type"]
 
@@ -44,22 +45,28 @@ def _long(df: DataFrame, columns: list[str]) -> DataFrame:
     ).select("s.*")
 
 
-def numeric_summary(clean: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:
+def numeric_summary(clean: DataFrame, columns: list[str] = NUMERIC_COLUMNS, many_values: list[str] = MONEY_COLUMNS) -> DataFrame:
     """Count, mean, sample sd, min, exact quartiles and max per numeric column, 2 dp.
 
-    A column without any value has a row with count 0 and nulls.
+    One pass gives everything but the quartiles of ``many_values``. The other columns take few values, of which Spark's
+    ``percentile`` keeps the counts. A column without any value has a row with count 0 and nulls.
     """
-    long = _long(clean, columns)
-    moments = long.groupBy("column_name").agg(
-        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
-    q = exact_percentiles(long.where(F.col("v").isNotNull()), "v", [0.25, 0.5, 0.75], ["column_name"])
-    qw = q.groupBy("column_name").agg(*[F.max(F.when(F.col("q") == F.lit(p), F.col("value"))).alias(n)
-                                        for n, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))])
-    out = moments.join(qw, "column_name", "left")
+    many = [c for c in columns if c in many_values]
+    quartiles = [0.25, 0.5, 0.75]
+
+    def statistics(c: str) -> F.Column:
+        v = F.col(c).cast("double")
+        few = F.lit(None).cast("array<double>") if c in many else F.percentile(v, F.array(*map(F.lit, quartiles)))
+        return F.struct(F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                        F.min(v).alias("min"), F.max(v).alias("max"), few.alias("few"))
+
+    moments = clean.agg(F.array(*map(statistics, columns)).alias("s")).select(F.explode("s").alias("s")).select("s.*")
+    q = exact_percentiles(_long(clean, many).where(F.col("v").isNotNull()), "v", quartiles, ["column_name"])
+    qw = q.groupBy("column_name").agg(*[F.max(F.when(F.col("q") == F.lit(p), F.col("value"))).alias(f"_q{i}") for i, p in enumerate(quartiles)])
+    out = moments.join(F.broadcast(qw), "column_name", "left")  # one row per column
+    p25, p50, p75 = (rnd(F.coalesce(F.get("few", F.lit(i)), F.col(f"_q{i}")), 2) for i in range(3))
     return out.select("column_name", "count", rnd("mean", 2).alias("mean"), rnd("std", 2).alias("std"),
-                      rnd("min", 2).alias("min"), rnd("p25", 2).alias("p25"), rnd("p50", 2).alias("p50"),
-                      rnd("p75", 2).alias("p75"), rnd("max", 2).alias("max"))
+                      rnd("min", 2).alias("min"), p25.alias("p25"), p50.alias("p50"), p75.alias("p75"), rnd("max", 2).alias("max"))
 
 
 def dataset_overview(clean: DataFrame) -> DataFrame:
@@ -167,20 +174,19 @@ def rfm_value_histograms(rfm: DataFrame) -> DataFrame:
 def rating_box_stats(completed: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier count of completed ratings per category.
 
-    Ratings take few distinct values, so the exact ``percentile`` aggregate
-    keeps a small value-count map per category and reduces map-side.
+    Orders are read once and reduced to how often each category has each rating; all statistics follow from these counts.
     """
     rated = completed.where(F.col("category").isNotNull() & F.col("rating").isNotNull())
-    stats = rated.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("rating", 0.25).alias("q1"),
-        F.percentile("rating", 0.5).alias("median"), F.percentile("rating", 0.75).alias("q3"))
+    counts = rated.groupBy("category", "rating").agg(F.count(F.lit(1)).alias("_c"))
+    stats = counts.groupBy("category").agg(
+        F.sum("_c").alias("n"), *[F.percentile("rating", F.lit(q), F.col("_c")).alias(name) for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))])
     stats = stats.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    tails = rated.join(stats, "category").groupBy("category").agg(
+    tails = counts.join(stats, "category").groupBy("category").agg(
         F.min(F.when(F.col("rating") >= lo, F.col("rating"))).alias("lower_whisker"),
         F.max(F.when(F.col("rating") <= hi, F.col("rating"))).alias("upper_whisker"),
-        F.count_if((F.col("rating") < lo) | (F.col("rating") > hi)).alias("outliers"))
+        F.sum(F.when((F.col("rating") < lo) | (F.col("rating") > hi), F.col("_c")).otherwise(F.lit(0))).alias("outliers"))
     return stats.join(tails, "category").select("category", "n", "q1", "median", "q3", "iqr", "lower_whisker",
                                                  "upper_whisker", "outliers")
 

@@ -26,7 +26,7 @@ from shopscope.operators import profiling as P
 from shopscope.operators import segments as G
 from shopscope.operators import views as V
 from shopscope.plans import jobs
-from shopscope.session import scratch_path
+from shopscope.session import scratch_path, stored
 from shopscope.sources import orders as S
 
 
@@ -171,7 +171,7 @@ def clv_estimate(spark, data_dir):
 
 
 def period_comparison(spark, data_dir):
-    return K.period_comparison(_clean(spark, data_dir))
+    return K.period_comparison(stored(_clean(spark, data_dir).select("customer_id", "order_date", "order_status", "total_amount", "is_returned")))
 
 
 def modal_behaviour(spark, data_dir):
@@ -254,13 +254,17 @@ def high_value_threshold(spark, data_dir):
     return U.high_value_threshold(U.customer_clv(_completed(spark, data_dir)))
 
 
-def customer_features(spark, data_dir):
-    return U.customer_features(_clean(spark, data_dir))
-
+def _customer_orders(spark, data_dir):
+    """The columns of the clean orders that customers are made of, cleaned once and stored."""
+    return stored(_clean(spark, data_dir).select(*U.ORDER_COLUMNS))
 
 
 def _features(spark, data_dir):
-    return U.customer_features(_clean(spark, data_dir))
+    return U.customer_features(_customer_orders(spark, data_dir))
+
+
+def customer_features(spark, data_dir):
+    return _features(spark, data_dir)
 
 
 def _segments(spark, data_dir):
@@ -282,8 +286,9 @@ def _scored(features):
 
 
 def rfm_segment_profiles(spark, data_dir):
-    clean = _clean(spark, data_dir)
-    features = U.customer_features(clean)
+    """Profiles from customers that are computed and stored once."""
+    clean = _customer_orders(spark, data_dir)
+    features = stored(U.customer_features(clean))
     segs = _scored(features)
     top = G.segment_top_category(C.completed_orders(clean), segs)
     return G.segment_profiles(features, segs, top, S.read_playbook(spark, data_dir))
@@ -306,17 +311,16 @@ def pca_projection(spark, data_dir):
 
 
 def segment_customers(spark, data_dir):
-    features = _features(spark, data_dir)
+    features = stored(_features(spark, data_dir))
     segmented, _ = G.segment_customers(features, features.where(F.col("r_score").isNotNull()))
     return segmented
 
 
 def cluster_segment_profiles(spark, data_dir):
-    clean = _clean(spark, data_dir)
+    clean = _customer_orders(spark, data_dir)
     completed = C.completed_orders(clean)
-    features = U.customer_features(clean)
-    segmented, _ = G.segment_customers(features, features.where(F.col("r_score").isNotNull()))
-    segmented = segmented.persist()
+    features = stored(U.customer_features(clean))
+    segmented = stored(G.segment_customers(features, features.where(F.col("r_score").isNotNull()))[0])
     labels = segmented.select("customer_id", "cluster_label")
     top = G.segment_top_category(completed, labels, "cluster_label")
     return G.segment_profiles(segmented, labels, top, S.read_playbook(spark, data_dir), "cluster_label")
@@ -327,7 +331,7 @@ def export_segments(spark, data_dir):
 
 
 def top_customers(spark, data_dir):
-    features = _features(spark, data_dir)
+    features = stored(_features(spark, data_dir))
     return G.top_customers(features, _scored(features))
 
 
@@ -345,7 +349,8 @@ def customer_summary(spark, data_dir):
 
 
 def insight_report(spark, data_dir):
-    clean = _clean(spark, data_dir)
+    """The report from orders that are cleaned once and stored with the columns it reads."""
+    clean = stored(_clean(spark, data_dir).select(*dict.fromkeys([*U.ORDER_COLUMNS, *I.ORDER_COLUMNS])))
     return I.insight_report(clean, U.customer_features(clean))
 
 
@@ -355,7 +360,7 @@ def null_profile(spark, data_dir):
 
 
 def numeric_summary(spark, data_dir):
-    return P.numeric_summary(_clean(spark, data_dir))
+    return P.numeric_summary(stored(_clean(spark, data_dir).select(*P.NUMERIC_COLUMNS)))
 
 
 def dataset_overview(spark, data_dir):
