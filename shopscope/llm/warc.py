@@ -77,7 +77,36 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def _records(stream: pa.NativeFile) -> Iterator[tuple[bytes, callable]]:
+class ReadAhead:
+    """A stream that is read in long runs, so that many short records cost few reads and no byte twice."""
+
+    def __init__(self, stream: pa.NativeFile, run: int = 256 << 10):
+        self.stream, self.run, self.at, self.first, self.held = stream, run, 0, 0, b""
+
+    def size(self) -> int:
+        return self.stream.size()
+
+    def tell(self) -> int:
+        return self.at
+
+    def seek(self, at: int) -> None:
+        self.at = at
+
+    def read(self, n: int) -> bytes:
+        skipped = self.at - self.first
+        if not 0 <= skipped <= len(self.held):
+            self.first, self.held, skipped = self.at, b"", 0
+        missing = skipped + n - len(self.held)
+        if missing > 0:
+            self.stream.seek(self.first + len(self.held))
+            self.held = self.held[skipped:] + self.stream.read(max(missing, self.run))
+            self.first, skipped = self.at, 0
+        data = self.held[skipped:skipped + n]
+        self.at += len(data)
+        return data
+
+
+def _records(stream: ReadAhead) -> Iterator[tuple[bytes, callable]]:
     """For each record its first bytes, and a function that gives all of them; the stream then stands behind it."""
     size, at = stream.size(), 0
     while at < size:
@@ -152,7 +181,7 @@ class WarcReader(DataSourceReader):
         system, path = _open(partition.path)
         arrow, rows, held = to_arrow_schema(self.schema), [], 0
         with system.open_input_file(path) as stream:
-            for start, whole in _records(stream):
+            for start, whole in _records(ReadAhead(stream)):
                 row = self._row(start, whole)
                 if row is not None:
                     rows.append(row)

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import io
 
 import pytest
 
@@ -63,6 +64,30 @@ def test_headers_of_any_length(spark, tmp_path):
         assert [(r["target_uri"], r["payload_bytes"], bytes(r["payload"])) for r in found] == [(u, 6, f"page {i}".encode()) for i, u in enumerate(urls)]
 
 
+@pytest.mark.parametrize("payload", [40, 3_000_000])
+def test_short_records_are_read_once_and_long_payloads_skipped(payload):
+    """3,000 short records cost about the file's size; of long ones little more than the headers is read."""
+    bodies = [hashlib.shake_256(bytes([i % 256])).digest(payload) for i in range(3000 if payload < 100 else 8)]
+    rows = [{"record_id": f"r{i}", "record_type": "response", "target_uri": "u", "payload_digest": "", "payload_bytes": payload, "payload": b} for i, b in enumerate(bodies)]
+    archive = b"".join(warc.pack_member(warc.format_record(r, "2024-01-01T00:00:00Z")) for r in rows)
+
+    class Counted(io.BytesIO):
+        taken = 0
+
+        def size(self):
+            return len(archive)
+
+        def read(self, n=-1):
+            data = super().read(n)
+            self.taken += len(data)
+            return data
+
+    stream = Counted(archive)
+    found = [warc.parse_headers(start)[0]["warc-record-id"] for start, _ in warc._records(warc.ReadAhead(stream))]
+    assert found == [f"<r{i}>" for i in range(len(rows))]
+    assert stream.taken <= (len(archive) if payload < 100 else 8 * (320 << 10))
+
+
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archive(warc.records(pages), f"file://{tmp_path}/none")
