@@ -1,8 +1,8 @@
 """Secret scan that weighs each candidate by who owns it across the corpus.
 
 Patterns find candidates in each text. The hash of each candidate's value is then counted over the
-whole corpus by distinct owners and documents. A value that several owners publish is a copied
-example, such as a key from a manual; one that a single owner has looks like a live credential.
+whole corpus by distinct owners and documents. A value that several owners publish, or that stands in many
+documents of one, is a copied example, such as a key from a manual; any other looks like a live credential.
 Strings that merely look random are reported only when they are owner-specific.
 
 Only built-in DataFrame functions are used.
@@ -48,12 +48,12 @@ def pattern_spans(text: Column, rank: int, pattern: str, group: int, least: int)
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
-def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", owner: str = "source", shared_by: int = 3) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", owner: str = "source", shared_by: int = 3, copied_to: int = 20) -> DataFrame:
     """One row per document: ``doc_id`` and ``secrets``, its spans by start and then kind.
 
     Each span has ``kind``, ``start``, ``end`` (code points, end exclusive), ``owners`` and
     ``documents`` (how many distinct owners and ids have the value) and ``live`` (fewer than
-    ``shared_by`` owners). Spans of kind ``random`` are listed only if live and apart from all others.
+    ``shared_by`` owners and ``copied_to`` documents). Spans of kind ``random`` are listed only if live and apart from all others.
     A null text is empty and has no spans; a null owner counts as one owner. Repeated rows each get a
     row. An empty table gives an empty result.
     """
@@ -72,7 +72,7 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", ow
     owners = single.groupBy("value", "owner").agg(F.count("*").alias("n")).groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("spans"))
     documents = single.groupBy("value", "doc_id").agg(F.lit(1)).groupBy("value").agg(F.count("*").alias("documents"))
     groups = pinned(owners.join(documents, "value"))
-    judged = attach_groups(single, groups, "value", "spans", F.col("row").cast("string")).withColumn("live", F.col("owners") < shared_by)
+    judged = attach_groups(single, groups, "value", "spans", F.col("row").cast("string")).withColumn("live", (F.col("owners") < shared_by) & (F.col("documents") < copied_to))
     judged = judged.where(F.element_at(F.array(*map(F.lit, named)), F.col("rank") + 1) | F.col("live"))
     kind = F.element_at(F.array(*[F.lit(p[0]) for p in PATTERNS]), F.col("rank") + 1)
     span = F.struct("start", "rank", kind.alias("kind"), "end", "owners", "documents", "live")

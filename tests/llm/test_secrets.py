@@ -42,6 +42,12 @@ def test_owners_decide_between_examples_and_live_keys(spark):
     assert [(s["kind"], s["owners"], s["live"]) for s in found[9]] == [("access", 1, True), ("random", 1, True)]
 
 
+def test_a_key_in_many_documents_of_one_owner_is_copied(spark):
+    rows = [(i, f"see {KEY}", "manuals") for i in range(30)] + [(40 + i, f"see {KEY[:-1]}Y", "manuals") for i in range(5)]
+    found = {r["doc_id"]: r["secrets"][0] for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert (found[0]["documents"], found[0]["live"]) == (30, False) and (found[40]["documents"], found[40]["live"]) == (5, True)
+
+
 def test_odd_rows(odd_docs):
     assert sorted(len(r["secrets"]) for r in find_secrets(odd_docs).collect()) == [0] * odd_docs.count()
     assert find_secrets(odd_docs.limit(0)).count() == 0
