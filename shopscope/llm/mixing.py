@@ -71,17 +71,22 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.vstack([split_quotas(first, half, rng), split_quotas(quotas - first, shards - half, rng)])
 
 
-def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id",
-             weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-             blocks: int = BLOCKS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+def plan_mix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with the columns ``mix_size``, ``mix_source_size``, ``mix_target`` and ``mix_shards``.
 
     ``mix_size`` counts the words between ASCII white space (null text: 0), ``mix_shards`` lists the
     output shard of each copy that the mix takes; it is empty for a document that stays out. Sources
     take the ``weights`` in turn, ordered by code point, a null source last. A document's block depends
     on its id and text alone and draws are seeded, so that a rerun gives the same mix. Rows that
-    repeat in id and text are taken equally often. An empty table gives an empty result.
+    repeat in id and text are taken equally often. An empty table gives an empty result. For the options see :func:`_plan`.
     """
+    return _plan(docs, **options).select("document.*", "mix_size", "mix_source_size", "mix_target", "mix_shards")
+
+
+def _plan(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id",
+          weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
+          blocks: int = BLOCKS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+    """The plan with each row of ``docs`` whole in the column ``document``, so that none of its names can clash."""
     spark = docs.sparkSession
     size = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     block = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), F.length(text), F.substring(text, 1, 64)), F.lit(blocks)).cast("int")
@@ -104,14 +109,14 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id
             given[b].append(shard)
         plan += [(name, b, int(sizes[i]), float(targets[i]), s) for b, s in given.items()]
     table = spark.createDataFrame(plan, "_source string, _block int, mix_source_size long, mix_target double, mix_shards array<int>")
-    marked = docs.withColumns({"mix_size": size, "_at": block})
-    joined = marked.join(F.broadcast(table), F.col(source).eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block")), "left")
-    return joined.drop("_source", "_block", "_at")
+    marked = docs.select(F.struct("*").alias("document"), F.col(source).alias("_of"), size.alias("mix_size"), block.alias("_at"))
+    joined = marked.join(F.broadcast(table), F.col("_of").eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block")), "left")
+    return joined.drop("_source", "_block", "_of", "_at")
 
 
 def draw_mix(docs: DataFrame, shards: int = SHARDS, seed: int = 0, doc_id: str = "doc_id", **options) -> DataFrame:
     """The mixed documents: the columns of ``docs``, a row for each copy taken, shuffled within shards."""
-    planned = plan_mix(docs, shards=shards, seed=seed, doc_id=doc_id, **options)
-    copies = planned.select(*[planned[c] for c in docs.columns], F.posexplode("mix_shards").alias("_copy", "_shard"))
-    copies = copies.withColumn("_order", F.xxhash64(F.lit(seed), doc_id, "_copy"))
-    return copies.repartition(shards, "_shard", F.pmod("_order", F.lit(4))).sortWithinPartitions("_shard", "_order").drop("_copy", "_shard", "_order")
+    planned = _plan(docs, shards=shards, seed=seed, doc_id=doc_id, **options)
+    copies = planned.select("document", F.posexplode("mix_shards").alias("_copy", "_shard"))
+    copies = copies.withColumn("_order", F.xxhash64(F.lit(seed), F.col("document")[doc_id], "_copy"))
+    return copies.repartition(shards, "_shard", F.pmod("_order", F.lit(4))).sortWithinPartitions("_shard", "_order").select("document.*")

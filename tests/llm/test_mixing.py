@@ -40,6 +40,13 @@ def test_drawn_mix_has_each_copy_once(spark, data_root):
     assert drawn == {k: n for k, n in copies.items() if n}
 
 
+def test_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(i, "a b c", "s", i, i, i, i) for i in range(40)], "doc_id long, text string, source string, _source long, _block long, _at long, mix_size long")
+    mixed = draw_mix(docs)
+    assert mixed.columns == docs.columns and all(r["_source"] == r["_at"] == r["mix_size"] == r["doc_id"] for r in mixed.collect())
+    assert mixed.count() == 60
+
+
 def test_odd_rows(odd_docs):
     rows = plan_mix(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(r["mix_source_size"] is not None for r in rows)
