@@ -1,18 +1,28 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from shopscope.llm import mixing
 from shopscope.llm.mixing import draw_mix, plan_mix, source_targets, split_quotas
 
 
-def test_targets_reshare_what_full_sources_leave():
-    assert source_targets(np.array([10, 100, 100]), np.array([3, 1, 2])).tolist() == [20, 295 / 3, 590 / 3]
-    assert source_targets(np.array([100, 100]), np.array([1, 1])).tolist() == [150, 150]
-    assert source_targets(np.array([5, 0]), np.array([1, 1])).tolist() == [7.5, 0]
+def targets(spark, sizes, weights):
+    """Targets by source; the last source has no name."""
+    rows = [(None if i == len(sizes) - 1 else f"s{i}", n) for i, n in enumerate(sizes)]
+    found = source_targets(spark.createDataFrame(rows, "source string, words long"), weights).collect()
+    return [r["target"] for r in sorted(found, key=lambda r: r["place"])]
+
+
+def test_targets_reshare_what_full_sources_leave(spark):
+    assert targets(spark, [10, 100, 100], (3, 1, 2)) == pytest.approx([20, 295 / 3, 590 / 3])
+    assert targets(spark, [100, 100], (1,)) == [150, 150]
+    assert targets(spark, [5, 0], (1,)) == [7.5, 0]
+    assert targets(spark, [0, 0], (1,)) == [0, 0]
 
 
 def test_splitting_tree_keeps_exact_quotas():
     quotas = np.array([1000, 7, 0, 333])
-    shards = split_quotas(quotas, 10, np.random.default_rng(1))
+    shards = np.array(list(split_quotas(quotas, 10, np.random.default_rng(1))))
     assert shards.shape == (10, 4) and (shards.sum(0) == quotas).all() and set(shards.sum(1)) == {134}
 
 
@@ -40,6 +50,28 @@ def test_drawn_mix_has_each_copy_once(spark, data_root):
     assert drawn == {k: n for k, n in copies.items() if n}
 
 
+def test_shards_are_even_and_hold_their_own_copies(spark):
+    rows = [(i, "w " * (5 + i % 7), "big" if i % 10 else f"small {i % 300}") for i in range(20000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = plan_mix(docs, shards=8).select("doc_id", F.explode("mix_shards").alias("shard"))
+    mixed = draw_mix(docs, shards=8).select("doc_id", F.spark_partition_id().alias("shard"))
+    assert sorted(planned.collect()) == sorted(mixed.collect())
+    counts = [r["count"] for r in mixed.groupBy("shard").count().collect()]
+    assert len(counts) == 8 and max(counts) < 1.1 * min(counts)
+
+
+def test_more_sources_than_places_in_the_tree(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "POOLS", 4)
+    docs = spark.createDataFrame([(i, "a b c d", f"site {i % 50}") for i in range(2000)], "doc_id long, text string, source string")
+    sources = plan_mix(docs).groupBy("source").agg(F.sum(F.col("mix_size") * F.size("mix_shards")).alias("taken"), F.first("mix_target").alias("target")).collect()
+    assert len(sources) == 50 and all(abs(r["taken"] - r["target"]) <= 4 for r in sources)
+
+
+def test_large_plans_are_joined_by_a_shuffle(spark, odd_docs):
+    small, large = (plan_mix(odd_docs, broadcast_cells=n).select("doc_id", "mix_size", "mix_target", "mix_shards") for n in (10**6, 0))
+    assert sorted(map(str, small.collect())) == sorted(map(str, large.collect()))
+
+
 def test_columns_may_have_any_name(spark):
     docs = spark.createDataFrame([(i, "a b c", "s", i, i, i, i) for i in range(40)], "doc_id long, text string, source string, _source long, _block long, _at long, mix_size long")
     mixed = draw_mix(docs)
