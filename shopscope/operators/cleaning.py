@@ -95,7 +95,8 @@ def fill_values(dedup: DataFrame) -> DataFrame:
 
     The orders are read once and reduced to how often each rating of a category and each shipping cost
     occurs; exact medians follow from these counts. ``rating`` is the median after the first fill, in
-    which missing ratings take the median of their category.
+    which missing ratings take the median of their category. One task merges the distinct shipping costs: they
+    are amounts in cents, so their number is bounded by the price range and doesn't follow the number of orders.
     """
     counts = dedup.groupingSets([["category", "rating"], ["shipping_cost"]], "category", "rating", "shipping_cost").agg(
         F.count(F.lit(1)).alias("n"), F.grouping("rating").alias("_ship"))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from shopscope.functions.expressions import cents, month_index, month_label, rnd
 from shopscope.operators.cleaning import with_clean
 
+#: Months that a cohort is followed, and the customers it needs for counts and retention.
 HORIZON = 12
 MIN_COHORT = 5
-MONTH_COLS = [f"month_{k}" for k in range(HORIZON + 1)]
 
 
 def _dated(completed: DataFrame) -> DataFrame:
@@ -47,14 +47,14 @@ def customer_months(completed: DataFrame, by: list[str] | None = None) -> DataFr
             .agg(F.sum(cents("total_amount")).alias("spent_cents"), F.count("total_amount").alias("amounts")))
 
 
-def cohort_cells(months: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Long cohort table from :func:`customer_months`: per (cohort_month, cohort_index <= 12) distinct
+def cohort_cells(months: DataFrame, by: list[str] | None = None, horizon: int = HORIZON) -> DataFrame:
+    """Long cohort table from :func:`customer_months`: per (cohort_month, cohort_index <= ``horizon``) distinct
     customers, mean order amount and mean spend per customer.
     """
     by = list(by or [])
     first = F.min("month_index").over(Window.partitionBy(*by, "customer_id"))
     tagged = months.withColumn("_first", first).withColumn("_k", F.col("month_index") - F.col("_first"))
-    inside = tagged.where(F.col("_k") <= HORIZON)
+    inside = tagged.where(F.col("_k") <= horizon)
     cells = inside.groupBy(*by, "_first", "_k").agg(
         F.count(F.lit(1)).alias("customers"),
         (F.sum("spent_cents") / F.sum("amounts") / F.lit(100.0)).alias("_mean_amount"),
@@ -68,49 +68,49 @@ def _with_size(cells: DataFrame, by: list[str]) -> DataFrame:
     return cells.join(size, [*by, "cohort_month"], "left")
 
 
-def _wide(long: DataFrame, by: list[str], value: str, cast: str) -> DataFrame:
+def _wide(long: DataFrame, by: list[str], value: str, cast: str, horizon: int) -> DataFrame:
     aggs = [F.max(F.when(F.col("cohort_index") == k, F.col(value))).cast(cast).alias(f"month_{k}")
-            for k in range(HORIZON + 1)]
+            for k in range(horizon + 1)]
     return long.groupBy(*by, "cohort_month").agg(*aggs)
 
 
-def cohort_counts_long(completed: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Cells of cohorts with at least five customers: customers and retention in percent."""
+def cohort_counts_long(completed: DataFrame, by: list[str] | None = None, horizon: int = HORIZON, smallest: int = MIN_COHORT) -> DataFrame:
+    """Cells of cohorts with at least ``smallest`` customers: customers and retention in percent."""
     by = list(by or [])
-    cells = _with_size(cohort_cells(customer_months(completed, by), by), by)
-    big = cells.where(F.col("_size") >= MIN_COHORT)
+    cells = _with_size(cohort_cells(customer_months(completed, by), by, horizon), by)
+    big = cells.where(F.col("_size") >= smallest)
     return big.select(*by, "cohort_month", "cohort_index", "customers",
                       (rnd(F.col("customers") / F.col("_size"), 4) * F.lit(100.0)).alias("retention_pct"))
 
 
-def cohort_counts(completed: DataFrame) -> DataFrame:
-    """Customers of each cohort (size >= 5) still buying 0..12 months later, one column per month."""
-    return _wide(cohort_counts_long(completed), [], "customers", "bigint")
+def cohort_counts(completed: DataFrame, horizon: int = HORIZON, smallest: int = MIN_COHORT) -> DataFrame:
+    """Customers of each cohort of at least ``smallest`` still buying 0..``horizon`` months later, one column per month."""
+    return _wide(cohort_counts_long(completed, None, horizon, smallest), [], "customers", "bigint", horizon)
 
 
-def cohort_retention(completed: DataFrame) -> DataFrame:
-    """Retention of each cohort (size >= 5) 0..12 months later, percent of month 0."""
-    return _wide(cohort_counts_long(completed), [], "retention_pct", "double")
+def cohort_retention(completed: DataFrame, horizon: int = HORIZON, smallest: int = MIN_COHORT) -> DataFrame:
+    """Retention of each cohort of at least ``smallest`` 0..``horizon`` months later, percent of month 0."""
+    return _wide(cohort_counts_long(completed, None, horizon, smallest), [], "retention_pct", "double", horizon)
 
 
-def cohort_revenue(completed: DataFrame) -> DataFrame:
+def cohort_revenue(completed: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Mean order amount per cohort cell, every cohort included."""
-    cells = cohort_cells(customer_months(completed))
-    return _wide(cells.withColumn("_v", rnd("_mean_amount", 2)), [], "_v", "double")
+    cells = cohort_cells(customer_months(completed), horizon=horizon)
+    return _wide(cells.withColumn("_v", rnd("_mean_amount", 2)), [], "_v", "double", horizon)
 
 
-def cohort_revenue_per_customer(completed: DataFrame) -> DataFrame:
+def cohort_revenue_per_customer(completed: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Mean spend per customer who bought in the month, per cohort cell, every cohort included."""
-    cells = cohort_cells(customer_months(completed))
-    return _wide(cells.withColumn("_v", rnd("_mean_spend", 2)), [], "_v", "double")
+    cells = cohort_cells(customer_months(completed), horizon=horizon)
+    return _wide(cells.withColumn("_v", rnd("_mean_spend", 2)), [], "_v", "double", horizon)
 
 
-def cohort_suite_cells(months: DataFrame) -> DataFrame:
-    """Long cohort cells from :func:`customer_months`, with counts and retention (null below five
-    customers) and mean order revenue.
+def cohort_suite_cells(months: DataFrame, horizon: int = HORIZON, smallest: int = MIN_COHORT) -> DataFrame:
+    """Long cohort cells from :func:`customer_months`, with counts and retention (null below
+    ``smallest`` customers) and mean order revenue.
     """
-    cells = _with_size(cohort_cells(months), [])
-    big = F.col("_size") >= MIN_COHORT
+    cells = _with_size(cohort_cells(months, horizon=horizon), [])
+    big = F.col("_size") >= smallest
     return cells.select("cohort_month", "cohort_index",
                         F.when(big, F.col("customers")).alias("customers"),
                         F.when(big, rnd(F.col("customers") / F.col("_size"), 4) * F.lit(100.0)).alias("retention_pct"),

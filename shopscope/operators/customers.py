@@ -220,9 +220,9 @@ def rfm_scores_by_year(completed: DataFrame) -> DataFrame:
     return _with_scores(stored(vals), ["order_year"])
 
 
-def high_value_threshold(clv: DataFrame) -> DataFrame:
-    """One row: exact 80th percentile of clv, the customer count and how many reach it."""
-    p80 = percentile_row(clv, "clv", {"clv_p80": HIGH_VALUE_QUANTILE}).select("clv_p80")
+def high_value_threshold(clv: DataFrame, quantile: float = HIGH_VALUE_QUANTILE) -> DataFrame:
+    """One row: exact ``quantile`` of clv (by default the 80th percentile), the customer count and how many reach it."""
+    p80 = percentile_row(clv, "clv", {"clv_p80": quantile}).select("clv_p80")
     base = clv.agg(F.count(F.lit(1)).alias("customers"))
     hits = clv.crossJoin(F.broadcast(p80)).agg(F.count_if(F.col("clv") >= F.col("clv_p80")).alias("high"))
     return base.join(F.broadcast(p80), how="left").crossJoin(hits).select(
@@ -237,15 +237,17 @@ def shopping_segment(orders_col: str = "total_orders") -> F.Column:
     return expr.otherwise(F.lit("Loyal"))
 
 
-def customer_features(clean: DataFrame) -> DataFrame:
+def customer_features(clean: DataFrame, high_value: float = HIGH_VALUE_QUANTILE) -> DataFrame:
     """The 30-column customer table: RFM, spend, preferences, value, flags, gaps, demographics.
 
+    Customers whose lifetime value reaches the quantile ``high_value`` are flagged.
+
     All but the gaps follow from one aggregate, which is stored. ``clean`` is read for each of the two; where it
     isn't a table yet, store its ``ORDER_COLUMNS`` first.
     """
     rollup = stored(customer_rollup(clean))
     profile = customer_profile(clean, rollup)
-    threshold = percentile_row(profile, "clv", {"clv_p80": HIGH_VALUE_QUANTILE}).select("clv_p80")
+    threshold = percentile_row(profile, "clv", {"clv_p80": high_value}).select("clv_p80")
     out = (profile.join(rfm_scores(clean, rollup), "customer_id", "left")
            .join(customer_order_gaps(clean), "customer_id", "left")
            .join(F.broadcast(threshold), how="left"))

@@ -59,18 +59,16 @@ def insight_report(clean: DataFrame, features: DataFrame | None = None) -> DataF
                                       value=F.col("pct_repeat_customers"))])
     yoy = _explode(K.yoy_growth(completed), [
         _row("trends", "yoy_revenue_growth", F.col("revenue_trend"), F.col("yoy_revenue_growth"))])
-    growth = K.category_yoy_growth(completed).where(F.col("growth_pct").isNotNull())
-    # Categories only: a handful of rows.
-    best_growth = growth.withColumn("_k", F.row_number().over(
-        Window.orderBy(F.col("growth_pct").desc(), F.col("category")))).where(F.col("_k") == 1)
-    best_growth = _explode(best_growth, [_row("trends", "highest_growth_category", F.col("category"),
-                                              F.col("growth_pct"))])
-    ret = B.return_rate_by(clean, ("category",))
-    top_ret = ret.withColumn("_k", F.row_number().over(
-        Window.orderBy(F.col("return_rate_pct").desc(), F.col("value")))).where(F.col("_k") == 1)
-    top_ret = _explode(top_ret, [_row("trends", "highest_return_category", F.col("value"),
-                                      F.col("return_rate_pct"))])
+    growth = K.category_yoy_growth(completed).where(F.col("growth_pct").isNotNull()).select("category", F.col("growth_pct").alias("pct"))
+    returns = B.return_rate_by(clean, ("category",)).select(F.col("value").alias("category"), F.col("return_rate_pct").alias("pct"))
+    by_category = []
+    for table, highest, df in (("category_growth", "highest_growth_category", growth), ("category_return_rate", "highest_return_category", returns)):
+        # Categories only: a handful of rows.
+        ranked = df.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("pct"), "category")))
+        top = F.when(F.col("rank") == 1, _row("trends", highest, F.col("category"), F.col("pct")))
+        rows = _explode(ranked, [top, _row("trends", table, F.col("category"), F.col("pct"), F.col("rank"))])
+        by_category.append(rows.where(F.col("section").isNotNull()))
     out = kpis
-    for part in tops + [modal, summary, yoy, best_growth, top_ret]:
+    for part in tops + [modal, summary, yoy, *by_category]:
         out = out.unionByName(part)
     return out

@@ -46,3 +46,11 @@ def test_spend_per_customer_is_not_per_order(spark):
     completed = C.completed_orders(C.clean_orders(orders_from(spark, rows)))
     assert H.cohort_revenue_per_customer(completed).first().month_0 == 150.0
     assert H.cohort_revenue(completed).first().month_0 == 100.0
+
+
+def test_horizon_and_smallest_cohort_are_settings(spark):
+    rows = [{"order_id": f"O{c}{m}", "customer_id": c, "order_date": f"2022-0{m}-10"} for c in "ab" for m in (1, 2, 4)]
+    completed = C.completed_orders(C.clean_orders(orders_from(spark, rows)))
+    assert H.cohort_counts(completed).count() == 0
+    assert [tuple(r) for r in H.cohort_counts(completed, horizon=2, smallest=2).collect()] == [("2022-01", 2, 2, None)]
+    assert H.cohort_revenue(completed, horizon=3).columns == ["cohort_month", "month_0", "month_1", "month_2", "month_3"]

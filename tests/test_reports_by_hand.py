@@ -6,6 +6,7 @@ import pytest
 
 from shopscope.operators import breakdowns as B
 from shopscope.operators import cleaning as C
+from shopscope.operators import insights as I
 from shopscope.operators import kpis as K
 from shopscope.operators import profiling as P
 from tests.fixtures import orders_from
@@ -91,6 +92,13 @@ def test_period_comparison(clean):
         "revenue": 0, "orders": 0, "customers": 50, "avg_order_value": 50}
 
 
+def test_trends_of_every_category(clean):
+    report = I.insight_report(clean).where("section = 'trends' AND metric LIKE '%category%'").select("metric", "rank", "label", "value")
+    assert sorted(map(tuple, report.collect()), key=lambda r: (r[0], r[1])) == [
+        ("category_growth", 1, "A", 600.0), ("category_return_rate", 1, "B", 33.33), ("category_return_rate", 2, "A", 0.0),
+        ("highest_growth_category", None, "A", 600.0), ("highest_return_category", None, "B", 33.33)]
+
+
 def test_null_profile_lists_columns_with_nulls(spark):
     table = spark.createDataFrame([(1, None), (2, "a"), (3, None)], "a int, b string")
     assert [tuple(r) for r in P.null_profile({"t": table}).collect()] == [("t", "b", 2, 66.67)]
