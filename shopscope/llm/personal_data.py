@@ -9,6 +9,7 @@ that a reader of the original sees.
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
@@ -18,8 +19,8 @@ from shopscope.llm.shared import map_texts
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Latin letters and their look-alikes in the Cyrillic and Greek alphabets.
-LOOKALIKES = {"а": "a", "с": "c", "е": "e", "о": "o", "р": "p", "х": "x", "у": "y", "і": "i", "ѕ": "s", "ј": "j", "ο": "o", "ν": "v", "α": "a", "ι": "i"}
+# Latin letters and their look-alikes in the Cyrillic and Greek alphabets, small and capital.
+LOOKALIKES = dict(zip("авсԁеһіјкӏмнорԛѕтуѵԝх", "abcdehijklmhopqstyvwx")) | dict(zip("αβεηικνορτυχωγ", "abenikvoptuxwy"))
 LOOKALIKES |= dict(zip("АВСЕНІЈКМОРЅТХУ", "ABCEHIJKMOPSTXY")) | dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX"))
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
@@ -30,7 +31,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_GLYPH = re.compile("[" + "".join(LOOKALIKES) + "！-～٠-٩۰-۹०-९​-‍⁠﻿­]")
+_GLYPH = re.compile("[" + "".join(LOOKALIKES) + "𝐀-𝟿！-～٠-٩۰-۹०-९​-‍⁠﻿­]")
 _WORD = "(?<![a-z])(?:" + "|".join(DIGIT_WORDS) + ")(?![a-z])"
 # A spelled digit, with what parts it from the next one; in the second pattern, also from figures on either side.
 _SPELLED = re.compile(rf"{_WORD}(?:[ ,-]++(?={_WORD}))?", re.I)
@@ -104,6 +105,9 @@ class Rewritten:
 
 def _plain_glyph(m: re.Match) -> str:
     c = m[0]
+    if c >= "𝐀":  # mathematical letters and digits
+        c = unicodedata.normalize("NFKC", c)
+        return LOOKALIKES.get(c, c)
     return LOOKALIKES.get(c) or (chr(ord(c) - 0xFEE0) if "！" <= c <= "～" else str(int(c)) if c.isdecimal() else "")
 
 

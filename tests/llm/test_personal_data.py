@@ -56,6 +56,9 @@ def test_disguises_map_back_to_the_source():
         "call +1 nine eight eight 555 2485 now": ("phone", "+1 nine eight eight 555 2485"),
         "card ４337 1665 9846 4399 one time": ("card", "４337 1665 9846 4399"),
         "to JANE@ЕХАМРLЕ.COM or": ("email", "JANE@ЕХАМРLЕ.COM"),  # Cyrillic capitals
+        "to кате.м@example.com or": ("email", "кате.м@example.com"),  # Cyrillic small letters only
+        "to 𝐣𝐚𝐧𝐞@𝘦𝘹𝘢𝘮𝘱𝘭𝘦.com or": ("email", "𝐣𝐚𝐧𝐞@𝘦𝘹𝘢𝘮𝘱𝘭𝘦.com"),  # mathematical letters
+        "ip 𝟏𝟎.𝟎.𝟎.𝟏 here": ("ip", "𝟏𝟎.𝟎.𝟎.𝟏"),
         "to ΖΟΕ@EXAMPLE.COM or": ("email", "ΖΟΕ@EXAMPLE.COM"),  # Greek capitals
         "ca​rd 4337​1665​98464399 end": ("card", "4337​1665​98464399"),
     }
