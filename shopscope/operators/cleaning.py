@@ -174,16 +174,27 @@ def completed_orders(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("order_status") == COMPLETED)
 
 
+def line_digest() -> F.Column:
+    """32 bytes that are equal for typed lines with equal values in every column but ``line_no``."""
+    parts = []
+    for c in REQUIRED_COLUMNS:
+        # -0.0 equals 0.0, so both get the same text.
+        text = (F.col(c) + F.lit(0.0) if c in DOUBLE_COLUMNS else F.col(c)).cast("string")
+        parts.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row counting the lines each cleaning step removes.
 
     Steps: exact repeats of a typed line, repeated order ids, missing order or
     customer id, and out-of-range values. Each count is a difference of two
-    row counts, all taken in one pass per stage.
+    row counts, all taken in one pass per stage. Repeats are found by a digest of
+    the line, so that no text is moved.
     """
     typed = typed_orders(raw)
     rows_before = raw.agg(F.count(F.lit(1)).alias("rows_before"))
-    distinct_lines = (typed.groupBy(*REQUIRED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_lines = (typed.select("order_id", line_digest().alias("_digest")).distinct()
                       .agg(F.count(F.lit(1)).alias("after_full"),
                            F.countDistinct("order_id").alias("_ids"),
                            F.max(F.col("order_id").isNull().cast("int")).alias("_null_id")))

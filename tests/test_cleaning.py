@@ -104,3 +104,13 @@ def test_columns_without_values_are_summarised(spark):
     rows = {r.column_name: r for r in numeric_summary(clean).collect()}
     assert set(rows) == set(NUMERIC_COLUMNS) and rows["unit_price"]["count"] == 3
     assert (rows["order_year"]["count"], rows["order_year"]["mean"], rows["order_year"]["p50"]) == (0, None, None)
+
+
+def test_audit_counts_repeats_without_moving_texts(spark):
+    raw = orders_from(spark, [{"product_name": "ab", "category": "c", "discount_percent": "0"}, {"product_name": "a", "category": "bc", "discount_percent": "0"},
+                              {"product_name": "ab", "category": "c", "discount_percent": "-0"}, {"product_name": None, "category": "-"},
+                              {"product_name": "-", "category": None}])
+    audit = C.cleaning_audit(raw)
+    assert (audit.first().full_duplicates, audit.first().id_duplicates) == (1, 3)
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "review_text" in line]
