@@ -60,6 +60,10 @@ def mom_and_retention(completed: DataFrame) -> DataFrame:
          .otherwise(F.lit(0.0)).alias("retention_rate_pct"))
 
 
+# The columns of clean orders that the headline KPIs read.
+HEADLINE_COLUMNS = ["customer_id", "order_date", "order_status", "total_amount", "rating", "is_returned"]
+
+
 def headline_kpis(clean: DataFrame) -> DataFrame:
     """One row of the ten headline KPIs.
 

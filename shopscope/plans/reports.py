@@ -163,7 +163,7 @@ def return_rate_by(spark, data_dir):
 
 # KPIs and trends
 def headline_kpis(spark, data_dir):
-    return K.headline_kpis(_clean(spark, data_dir))
+    return K.headline_kpis(stored(_clean(spark, data_dir).select(*K.HEADLINE_COLUMNS)))
 
 
 def clv_estimate(spark, data_dir):
