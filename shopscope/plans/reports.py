@@ -386,7 +386,7 @@ def order_histograms(spark, data_dir):
 
 
 def customer_histograms(spark, data_dir):
-    return P.customer_histograms(_features(spark, data_dir))
+    return P.customer_histograms(stored(_features(spark, data_dir).select("customer_age", "avg_days_between_orders")))
 
 
 def rfm_value_histograms(spark, data_dir):

@@ -44,3 +44,9 @@ def test_slice_predicates_reach_the_clean_table_scan(spark):
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
     assert "order_date" in pushed and "device_type" in pushed
     assert sliced.count() == 1
+
+
+def test_orders_are_cleaned_once(spark, small_dir):
+    """Queries that read the orders or customers several times read a stored table and not the export."""
+    for query in (reports.headline_kpis, reports.customer_histograms):
+        assert not query(spark, small_dir).inputFiles()
