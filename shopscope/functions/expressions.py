@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, fraction and exponent, padded by white space.
-NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+# The characters of a decimal number with optional sign, fraction and exponent, padded by white space. They leave out
+# what Spark's cast takes besides: words like 'NaN' and a type letter behind the number.
+NUMBER_CHARACTERS = r"^[\s0-9+.eE-]+$"
 # The two accepted timestamp layouts.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 # Text that counts as a true return flag, after trimming and lower-casing.
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
 
@@ -50,9 +50,12 @@ def mean_money(c) -> Column:
 
 
 def lenient_double(c) -> Column:
-    """Number text to double; anything that is not a plain decimal number is null."""
-    text = F.regexp_extract(col_(c), NUMBER_PATTERN, 1)
-    return F.when(text != "", text.try_cast("double"))
+    """Number text to double; anything that is not a plain decimal number is null.
+
+    Spark repeats this expression wherever the number is used, and Java only compiles short methods, so it is kept short.
+    """
+    c = col_(c)
+    return F.when(c.rlike(NUMBER_CHARACTERS), c.try_cast("double"))
 
 
 def lenient_int(c) -> Column:
@@ -64,7 +67,7 @@ def lenient_timestamp(c) -> Column:
     """'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss' naming a real calendar time, else null."""
     c = col_(c)
     # The cast reads the text as it stands, whatever the session's time zone skips or repeats.
-    return F.when(c.rlike(DATETIME_PATTERN) | c.rlike(DATE_PATTERN), c.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def lenient_flag(c) -> Column:
@@ -98,12 +101,10 @@ def right_closed_bucket(c, edges: list[float], labels: list[str]) -> Column:
     interval, and nulls, give null.
     """
     c = col_(c)
-    expr = None
-    for lo, hi, label in zip(edges[:-1], edges[1:], labels):
-        cond = c > F.lit(lo)
-        if hi is not None:
-            cond = cond & (c <= F.lit(hi))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    # Each interval starts where the one before ends, so its upper edge is enough.
+    expr = F.when(c <= F.lit(edges[0]), F.lit(None).cast("string"))
+    for hi, label in zip(edges[1:], labels):
+        expr = expr.when(c.isNotNull() if hi is None else c <= F.lit(hi), F.lit(label))
     return expr
 
 

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from shopscope.operators import cleaning as C
@@ -114,3 +116,14 @@ def test_audit_counts_repeats_without_moving_texts(spark):
     assert (audit.first().full_duplicates, audit.first().id_duplicates) == (1, 3)
     plan = audit._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "review_text" in line]
+
+
+def test_cleaning_is_compiled(spark):
+    """Java runs methods of more than 8,000 bytes uncompiled, several times slower."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = C.clean_orders(four_rows(spark))._jdf.queryExecution().executedPlan()
+        code = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package").codegenString(plan)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

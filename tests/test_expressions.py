@@ -17,6 +17,12 @@ def test_lenient_numbers(spark):
     assert [r.d for r in rows] == [2.7, None, None, 12.0, None, -100.0, None]
 
 
+def test_only_plain_numbers_count(spark):
+    texts = ["NaN", "Infinity", "1d", "2F", "0x10", "1 2", "", " ", ".", "+", "1e", ".5", "5.", "+3", "\t7\n", "1E+2"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "s string").select(X.lenient_double("s")).collect()]
+    assert got == [None] * 11 + [0.5, 5.0, 3.0, 7.0, 100.0]
+
+
 def test_lenient_timestamps_and_flags(spark):
     df = spark.createDataFrame([("2023-02-30", "yes"), ("2023-02-28", "TRUE"), ("0000-00-00", "no"),
                                 ("2023-02-28 13:05:09", " 1 "), ("N/A", None), ("", "")], "s string, f string")
