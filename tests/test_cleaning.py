@@ -12,6 +12,18 @@ def by_id(df):
     return {r.order_id: r for r in df.collect()}
 
 
+def test_stored_clean_orders_read_the_export_once(spark, tmp_path):
+    """The same values as the clean orders, also once the export is gone: gaps are filled from the stored lines."""
+    columns = ["customer_id", "total_amount", "rating", "order_day_of_week", "price_tier", "review_text"]
+    rows = [{"order_id": f"o{i}", "customer_id": f"c{i}", "rating": r, "shipping_cost": s, "review_text": t, "category": c}
+            for i, (r, s, t, c) in enumerate([("2", "10", None, "Toys"), (None, None, "Fine", "Toys"), ("5", "30", "Good", None), (None, "7", "Bad", "Garden")])]
+    orders_from(spark, [*rows, rows[0]]).write.parquet(f"{tmp_path}/export")
+    raw = spark.read.parquet(f"{tmp_path}/export")
+    found, expected = C.stored_clean_orders(raw, columns), C.clean_orders(raw).select(*columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) and found.count() == 4
+    assert found.inputFiles() == [] != expected.inputFiles()
+
+
 def test_four_row_fixture(spark):
     raw = four_rows(spark)
     clean = by_id(C.clean_orders(raw))
