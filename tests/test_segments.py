@@ -60,6 +60,20 @@ def test_projection_is_centred_and_uncorrelated(spark):
     assert abs(s.mx) < 1e-9 and abs(s.my) < 1e-9 and abs(s.c) < 1e-6
 
 
+def test_segmenting_joins_no_customers(spark, small_dir):
+    """What is added to a customer follows from its own row; only the few cluster labels are joined."""
+    features = reports.customer_features(spark, small_dir).checkpoint()
+    segmented, _ = G.segment_customers(features, restarts=2)
+    assert segmented._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
+    rules = {r.customer_id: r.rfm_segment for r in G.rfm_segments(features.where("r_score IS NOT NULL")).collect()}
+    rows = segmented.collect()
+    assert len(rows) == features.count() and all(r.rfm_segment == rules.get(r.customer_id) for r in rows)
+    # Labels follow the clusters' mean spend.
+    spend = {label: [r.total_spent for r in rows if r.cluster_label == label] for label in G.CLUSTER_LABELS}
+    means = [sum(x) / len(x) for x in spend.values() if x]
+    assert means == sorted(means, reverse=True)
+
+
 def test_profiles_of_both_kinds_of_segment(spark):
     """The label can stand in the customer table, as for clusters, or beside it, as for rule segments."""
     from shopscope.operators.segments import segment_profiles
