@@ -1,11 +1,13 @@
 import itertools
 import random
+from glob import glob
 
 from pyspark.sql import functions as F
 
 from shopscope.operators import customers as U
 from shopscope.operators import segments as G
 from shopscope.plans import reports
+from shopscope.session import scratch_path
 
 
 def test_all_125_score_triples(spark):
@@ -74,6 +76,16 @@ def test_segmenting_joins_no_customers(spark, small_dir):
     assert means == sorted(means, reverse=True)
 
 
+def test_exported_segments_are_written_as_text(spark, small_dir):
+    """The returned rows also stand in a headered text file."""
+    root = scratch_path(spark, "segments-csv-*").removeprefix("file:")
+    before = set(glob(root))
+    rows = reports.export_segments(spark, small_dir)
+    folder, = set(glob(root)) - before
+    written = spark.read.option("header", True).schema(rows.schema).csv(folder)
+    assert written.exceptAll(rows).isEmpty() and written.count() == rows.count() > 0
+
+
 def test_profiles_of_both_kinds_of_segment(spark):
     """The label can stand in the customer table, as for clusters, or beside it, as for rule segments."""
     from shopscope.operators.segments import segment_profiles
