@@ -32,6 +32,8 @@ N_CLUSTERS = 4
 SEED = 42
 MAX_ITER = 300
 RESTARTS = 10
+# What a segment's profile averages over its customers.
+PROFILED = ["clv", "avg_order_value", "total_orders", "return_rate"]
 PROFILE_COLUMNS = ["segment", "size", "avg_clv", "avg_order_value", "avg_orders", "avg_return_rate", "pct",
                    "top_category", "recommendation"]
 

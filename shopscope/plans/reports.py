@@ -322,7 +322,7 @@ def cluster_segment_profiles(spark, data_dir):
     clean = _customer_orders(spark, data_dir)
     completed = C.completed_orders(clean)
     features = stored(U.customer_features(clean))
-    segmented = stored(G.segment_customers(features)[0])
+    segmented = stored(G.segment_customers(features)[0].select("customer_id", "cluster_label", *G.PROFILED))
     labels = segmented.select("customer_id", "cluster_label")
     top = G.segment_top_category(completed, labels, "cluster_label")
     return G.segment_profiles(segmented, labels, top, S.read_playbook(spark, data_dir), "cluster_label")
